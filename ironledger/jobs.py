@@ -98,3 +98,151 @@ def last_workouts_muscle_sets(spark, root, n: int = 7) -> DataFrame:
 
 def workout_history(spark, root) -> DataFrame:
     return training.workout_history(Tables(spark, root).workouts)
+
+
+# --- body weight -----------------------------------------------------------
+
+def weight_daily(spark, root, as_of=DEFAULT_AS_OF, period=DEFAULT_PERIOD) -> DataFrame:
+    t = Tables(spark, root)
+    return body.weight_daily(t.users, t.user_weight, as_of, period)
+
+
+def weight_monthly_avg(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return body.weight_monthly_avg(t.users, t.user_weight, as_of)
+
+
+def weight_history(spark, root) -> DataFrame:
+    return body.weight_history(Tables(spark, root).user_weight)
+
+
+# --- memberships and revenue -----------------------------------------------
+
+def revenue_daily(spark, root, as_of=DEFAULT_AS_OF, period=DEFAULT_PERIOD) -> DataFrame:
+    t = Tables(spark, root)
+    return billing.revenue_daily(t.paid_memberships, t.memberships, as_of, period)
+
+
+def revenue_monthly(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return billing.revenue_monthly(t.paid_memberships, t.memberships, as_of)
+
+
+def revenue_dashboard(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return billing.revenue_dashboard(t.paid_memberships, t.memberships, as_of)
+
+
+def membership_status(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return billing.membership_status(t.users, t.paid_memberships, t.memberships, as_of)
+
+
+def active_members_daily(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return billing.active_members_daily(Tables(spark, root).paid_memberships, as_of)
+
+
+def membership_expiry_audit(spark, root) -> DataFrame:
+    t = Tables(spark, root)
+    return billing.membership_expiry_audit(t.paid_memberships, t.memberships)
+
+
+def membership_catalog(spark, root) -> DataFrame:
+    return directory.membership_catalog(Tables(spark, root).memberships)
+
+
+# --- directory, rosters and documents ---------------------------------------
+
+def users_by_role(spark, root) -> DataFrame:
+    return directory.users_by_role(Tables(spark, root).users)
+
+
+def resolve_emails(spark, root) -> DataFrame:
+    return directory.resolve_emails(Tables(spark, root).users)
+
+
+def lookup_by_key(spark, root) -> DataFrame:
+    t = Tables(spark, root)
+    return directory.lookup_by_key(t.paid_memberships, t.memberships, t.workout_exercises, t.exercises,
+                                   t.workouts, t.users)
+
+
+def exercises_by_muscle_group(spark, root, groups=None) -> DataFrame:
+    t = Tables(spark, root)
+    return directory.exercises_by_muscle_group(t.exercises, t.muscle_groups, groups)
+
+
+def routines_by_coach(spark, root) -> DataFrame:
+    return directory.routines_by_coach(Tables(spark, root).routines)
+
+
+def assigned_routines(spark, root) -> DataFrame:
+    t = Tables(spark, root)
+    return directory.assigned_routines(t.workouts, t.routines)
+
+
+def routine_exercise_list(spark, root) -> DataFrame:
+    t = Tables(spark, root)
+    return directory.routine_exercise_list(t.routine_exercises, t.exercises)
+
+
+def coach_roster(spark, root) -> DataFrame:
+    t = Tables(spark, root)
+    return directory.coach_roster(t.workouts, t.routines, t.users)
+
+
+def client_responsibility(spark, root) -> DataFrame:
+    t = Tables(spark, root)
+    return directory.client_responsibility(t.workouts, t.routines, t.users)
+
+
+def unassigned_clients(spark, root) -> DataFrame:
+    t = Tables(spark, root)
+    return directory.unassigned_clients(t.workouts, t.routines, t.users)
+
+
+def routine_adoption(spark, root) -> DataFrame:
+    t = Tables(spark, root)
+    return directory.routine_adoption(t.routines, t.users, t.workouts)
+
+
+def visible_workouts(spark, root) -> DataFrame:
+    t = Tables(spark, root)
+    return directory.visible_workouts(t.workouts, t.routines, t.users)
+
+
+def muscle_group_catalog(spark, root) -> DataFrame:
+    return directory.muscle_group_catalog(Tables(spark, root).muscle_groups)
+
+
+def user_profile(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return directory.user_profile(t.users, t.paid_memberships, t.workouts, t.routines, as_of)
+
+
+def routine_document(spark, root) -> DataFrame:
+    t = Tables(spark, root)
+    return documents.routine_document(t.routines, t.routine_exercises, t.exercises)
+
+
+# --- data quality and dashboards ---------------------------------------------
+
+def referential_integrity_report(spark, root) -> DataFrame:
+    return quality.referential_integrity_report(Tables(spark, root))
+
+
+def counter_reconciliation(spark, root) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.counter_reconciliation(t.users, t.workouts)
+
+
+def member_dashboard(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return dashboards.member_dashboard(t.users, t.workouts, t.workout_exercises, t.workout_exercise_sets,
+                                       t.user_weight, t.paid_memberships, as_of)
+
+
+def coach_dashboard(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return dashboards.coach_dashboard(t.users, t.routines, t.workouts, t.workout_exercises,
+                                      t.workout_exercise_sets, as_of)

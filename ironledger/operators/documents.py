@@ -1 +1,29 @@
-"""placeholder"""
+"""Nested documents: a routine with its ordered exercise list."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROUTINE_ITEM = "array<struct<id:bigint,name:string,sets:int,position:int,image_url:string>>"
+
+
+def routine_document(routines: DataFrame, routine_exercises: DataFrame, exercises: DataFrame) -> DataFrame:
+    """Each routine as ``{id, name, coach_id, exercises[...]}``, exercises sorted by position, then id.
+
+    Entries of unknown exercises are left out; a routine without entries gets ``[]``.
+    The list is collected per routine, after the join, so its size is the routine's
+    own entry count.
+    """
+    ex = exercises.select(F.col("id").alias("exercise_id"), "name", "image_url")
+    entries = (routine_exercises.join(ex, "exercise_id")
+               .groupBy("routine_id")
+               .agg(F.sort_array(F.collect_list(F.struct(
+                   "position", "exercise_id", "name", "sets", "image_url"))).alias("e")))
+    items = F.transform(F.col("e"), lambda x: F.struct(
+        x["exercise_id"].alias("id"), x["name"].alias("name"), x["sets"].alias("sets"),
+        x["position"].alias("position"), x["image_url"].alias("image_url")))
+    return (routines.select("id", "name", "coach_id")
+            .join(entries.withColumnRenamed("routine_id", "id"), "id", "left")
+            .select("id", "name", "coach_id",
+                    F.coalesce(items, F.array().cast(ROUTINE_ITEM)).alias("exercises")))
