@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ironledger.operators import billing, body, dashboards, directory, documents, facts, quality, training
+from ironledger.session import session_time_zone
 from ironledger.sources.tables import Tables
 from ironledger.sources.tables import table_scan as _table_scan
 
@@ -246,3 +247,92 @@ def coach_dashboard(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return dashboards.coach_dashboard(t.users, t.routines, t.workouts, t.workout_exercises,
                                       t.workout_exercise_sets, as_of)
+
+
+# --- the request log ----------------------------------------------------------
+
+def _log(spark, root):
+    from ironledger.sources.requests import requests
+    t = Tables(spark, root)
+    return t, requests(t.api_requests)
+
+
+def workout_json_source(spark, root) -> DataFrame:
+    from ironledger.sources.workout_json import workout_json_source as parse
+    _, reqs = _log(spark, root)
+    rows, _ = parse(reqs, session_time_zone(spark))
+    return rows
+
+
+def validate_payloads(spark, root) -> DataFrame:
+    from ironledger.plans.access import validate_payloads as check
+    _, reqs = _log(spark, root)
+    return check(reqs, session_time_zone(spark))
+
+
+def authorize_changes(spark, root) -> DataFrame:
+    from ironledger.plans.access import authorize_changes as check
+    t, reqs = _log(spark, root)
+    return check(reqs, t.users, t.routines)
+
+
+def routine_ownership(spark, root) -> DataFrame:
+    from ironledger.plans.access import routine_ownership as check
+    t, reqs = _log(spark, root)
+    return check(reqs, t.routines)
+
+
+def workout_log_ingest(spark, root) -> DataFrame:
+    from ironledger.plans.workouts import ingest_workouts
+    t, reqs = _log(spark, root)
+    return ingest_workouts(reqs, t, session_time_zone(spark)).outcomes
+
+
+def weight_log_ingest(spark, root) -> DataFrame:
+    from pyspark.sql import functions as F
+    from ironledger.plans.weights import weight_posts
+    _, reqs = _log(spark, root)
+    return weight_posts(reqs).select("request_id", "user_id", "outcome", "weight",
+                                     F.col("date").alias("date"))
+
+
+def profile_patch_apply(spark, root) -> DataFrame:
+    from ironledger.plans.profiles import apply_profile_edits
+    t, reqs = _log(spark, root)
+    return apply_profile_edits(reqs, t.users).appended["patched_users"]
+
+
+def role_change_apply(spark, root) -> DataFrame:
+    from ironledger.plans.roles import apply_role_changes
+    t, reqs = _log(spark, root)
+    return apply_role_changes(reqs, t.users).outcomes
+
+
+def membership_ledger(spark, root) -> DataFrame:
+    from ironledger.plans.ledger import apply_ledger
+    t, reqs = _log(spark, root)
+    return apply_ledger(reqs, t.paid_memberships, t.memberships, t.users).outcomes
+
+
+def routine_create_apply(spark, root) -> DataFrame:
+    from ironledger.plans.routines import creations
+    t, reqs = _log(spark, root)
+    outcomes, _ = creations(reqs, t.users, t.routines, None)
+    return outcomes.select("request_id", "outcome", "name", "exercises")
+
+
+def routine_replace_apply(spark, root) -> DataFrame:
+    from ironledger.plans.routine_jobs import replace_result
+    t, reqs = _log(spark, root)
+    return replace_result(reqs, t)
+
+
+def routine_delete_apply(spark, root) -> DataFrame:
+    from ironledger.plans.routine_jobs import delete_result
+    t, reqs = _log(spark, root)
+    return delete_result(reqs, t)
+
+
+def request_log_apply(spark, root) -> DataFrame:
+    from ironledger.plans.request_log import apply_request_log
+    return apply_request_log(Tables(spark, root), session_time_zone(spark)).outcomes
