@@ -336,3 +336,70 @@ def routine_delete_apply(spark, root) -> DataFrame:
 def request_log_apply(spark, root) -> DataFrame:
     from ironledger.plans.request_log import apply_request_log
     return apply_request_log(Tables(spark, root), session_time_zone(spark)).outcomes
+
+
+def register_users(spark, root) -> DataFrame:
+    return directory.register_users(Tables(spark, root).users)
+
+
+# --- sinks and streams ----------------------------------------------------------
+
+def _scratch(spark, name: str) -> str:
+    """A new folder for one run's outputs, inside the session's checkpoint folder."""
+    import os
+    import uuid
+    from ironledger.session import checkpoint_dir
+    folder = os.path.join(checkpoint_dir(spark).removeprefix("file:"), f"{name}-{uuid.uuid4().hex}")
+    os.makedirs(folder, exist_ok=True)
+    return folder
+
+
+def json_document_sink(spark, root) -> DataFrame:
+    """Routine documents as JSON text with null fields kept, one per routine."""
+    from ironledger.sources.sinks import json_documents
+    return json_documents(routine_document(spark, root))
+
+
+def append_sink(spark, root) -> DataFrame:
+    """Append the rows the workout ingest adds, facts by month, and read them back."""
+    import os
+    from ironledger.plans.workouts import ingest_workouts
+    from ironledger.sources.sinks import append_sink as append
+    t, reqs = _log(spark, root)
+    out = _scratch(spark, "append")
+    applied = ingest_workouts(reqs, t, session_time_zone(spark))
+    append(applied.appended, out)
+    return spark.read.parquet(os.path.join(out, "workouts"))
+
+
+def snapshot_sink(spark, root) -> DataFrame:
+    """Apply the whole log, write every changed table as a new snapshot, and count its rows."""
+    from functools import reduce
+    from pyspark.sql import functions as F
+    from ironledger.plans.request_log import apply_request_log
+    from ironledger.sources.sinks import snapshot_sink as snapshot
+    applied = apply_request_log(Tables(spark, root), session_time_zone(spark))
+    out = _scratch(spark, "snapshot")
+    snapshot(applied.tables, out, source_root=root)
+    parts = [spark.read.parquet(f"{out}/{n}.parquet").agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(n).alias("table"), "rows") for n in applied.tables]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def workout_log_stream(spark, root) -> DataFrame:
+    """Run the workout ingest as a stream over the log to completion and return its outcomes."""
+    import os
+    from ironledger.streaming.log_stream import stream_outcomes, workout_stream
+    out = _scratch(spark, "workout-stream")
+    workout_stream(spark, root, out, os.path.join(out, "_checkpoint"))
+    return stream_outcomes(spark, out)
+
+
+def request_log_stream(spark, root) -> DataFrame:
+    """Run the whole-log apply as a stream to completion and return its outcomes."""
+    import os
+    from ironledger.streaming.log_stream import request_log_stream as stream
+    from ironledger.streaming.log_stream import stream_outcomes
+    out = _scratch(spark, "log-stream")
+    stream(spark, root, out, os.path.join(out, "_checkpoint"))
+    return stream_outcomes(spark, out)

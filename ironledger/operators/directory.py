@@ -186,3 +186,27 @@ def user_profile(users: DataFrame, paid_memberships: DataFrame, workouts: DataFr
                     F.when(F.col("role") == 2, F.coalesce("clients", F.lit(0))).cast("bigint").alias("client_count"),
                     F.when(F.col("role") == 1, F.coalesce("trained", F.lit(0))).cast("bigint")
                     .alias("workout_count")))
+
+
+def register_users(users: DataFrame) -> DataFrame:
+    """Replay every account as a sign-up in id order against an empty account table.
+
+    ``missing_email`` for a null email, ``email_exists`` when an earlier accepted
+    sign-up has an email equal to it ignoring case and accents, else ``ok``. The
+    first id of each email class wins, found by a grouped minimum rather than a
+    per-class sort, so a class holding many accounts costs one partial aggregate.
+    """
+    keyed = users.select("id", "email", folded("email").alias("k"))
+    first = keyed.where(F.col("email").isNotNull()).groupBy("k").agg(F.min("id").alias("_first"))
+    return (keyed.join(first, "k", "left")
+            .select("id", F.when(F.col("email").isNull(), F.lit("missing_email"))
+                    .when(F.col("id") == F.col("_first"), F.lit("ok"))
+                    .otherwise(F.lit("email_exists")).alias("outcome")))
+
+
+def registered_accounts(users: DataFrame) -> DataFrame:
+    """The account table the accepted sign-ups build: role 1 and a zero workout counter."""
+    ok = register_users(users).where(F.col("outcome") == "ok").select("id")
+    return (users.join(ok, "id", "left_semi")
+            .select("id", "name", "email", "password", F.lit(1).alias("role"), F.lit(None).cast("string").alias("bio"),
+                    F.lit(None).cast("string").alias("image_url"), F.lit(0).alias("workouts")))
