@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ironledger.llm import (decontamination, language_model, near_duplicates, packing, quality_rules,
+from ironledger.llm import (decontamination, language_model, licenses, near_duplicates, packing, quality_rules,
                             repeated_passages, token_files, toxicity, url_filter)
 from ironledger.llm.storage import shared_folder
 from ironledger.sources.tables import table_path
@@ -27,7 +27,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -67,9 +67,14 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def licence_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that documents name or quote."""
+    return licenses.licences(_table(spark, root, "documents"))
+
+
 def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token files and read back where each one lies."""
-    files = token_files.write_token_files(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"),
+    files = token_files.write_token_files(_table(spark, root, "documents"), tokenizer("byte_bpe_50k.json"),
                                           shared_folder(spark), END_ID)
     return token_files.read_token_files(files)
 
@@ -86,7 +91,7 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces and their places in sequences of 4,096 tokens."""
-    return packing.pack_documents(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), end_id=END_ID)
+    return packing.pack_documents(_table(spark, root, "documents"), tokenizer("word_bpe_49k.json"), end_id=END_ID)
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
