@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ironledger.llm import (decontamination, language_model, licenses, near_duplicates, packing, quality_rules,
                             repeated_passages, token_files, toxicity, url_filter)
-from ironledger.llm.storage import shared_folder
+from ironledger.llm.storage import shared_folder, stored
 from ironledger.sources.tables import table_path
 
 END_ID = 2
@@ -63,7 +63,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Each document's text measures and whether they are usual for its language and source."""
     docs = _table(spark, root, "documents").select("doc_id", "text", "lang", "source")
-    return quality_rules.judge(quality_rules.text_measures(docs).drop("text")).select(
+    return quality_rules.judge(stored(quality_rules.text_measures(docs).drop("text"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
