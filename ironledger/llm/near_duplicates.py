@@ -128,14 +128,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     shared = stored(postings.join(postings.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key"))
     weights = shared.groupBy("id").agg(F.sum("n").alias("weight"))
     pairs = stored(_alike(_hub_pairs(shared.join(weights, "id"), "weight"), classes))
-    links = None
+    links = groups = None
     while True:
         involved = pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct()
         texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string")).join(involved, "id")
         compared = stored(_compare(pairs, texts.dropDuplicates(["id"]), percent))
         found = compared.where("linked").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-        if links is not None and found.isEmpty():
-            break
+        if groups is not None:
+            a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
+            found = stored(found.join(a, "a", "left").join(b, "b", "left")
+                           .where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b"))
+            if found.isEmpty():
+                break
         links = found if links is None else links.unionByName(found)
         groups = stored(connected_components(links))
         # Shingles that several texts have beyond their common hub, unless all are connected already.
