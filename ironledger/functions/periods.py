@@ -63,19 +63,19 @@ def month_range(as_of, partial_first: bool = False) -> tuple[dt.date, dt.date]:
     return (start if partial_first else month_start(start)), month_end(end)
 
 
-def ts_lower(day: dt.date) -> dt.datetime:
-    return dt.datetime.combine(day, dt.time())
+def day_start(day: dt.date) -> Column:
+    """A day's first moment as ``timestamp_ntz``, whatever time zone the process is in."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def ts_upper(day: dt.date) -> dt.datetime:
-    """Exclusive upper bound of a day, as a timestamp."""
-    return dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+def day_end(day: dt.date) -> Column:
+    """Exclusive upper bound of a day."""
+    return day_start(day + dt.timedelta(days=1))
 
 
 def ts_in_days(col: Column, first: dt.date, last: dt.date) -> Column:
     """``col`` (a timestamp) falls on a day in ``first .. last``; written as a range."""
-    return (col >= F.lit(ts_lower(first)).cast("timestamp_ntz")) & \
-        (col < F.lit(ts_upper(last)).cast("timestamp_ntz"))
+    return (col >= day_start(first)) & (col < day_end(last))
 
 
 def date_in_days(col: Column, first: dt.date, last: dt.date) -> Column:

@@ -282,10 +282,16 @@ def routine_ownership(spark, root) -> DataFrame:
     return check(reqs, t.routines)
 
 
-def workout_log_ingest(spark, root) -> DataFrame:
+def _written(applied, spark, name: str, out: str | None) -> DataFrame:
+    """Write what a job did to ``out`` (by default a new folder) and return its outcomes."""
+    from ironledger.sources.sinks import write_applied
+    return write_applied(applied, out or _scratch(spark, name))
+
+
+def workout_log_ingest(spark, root, out=None) -> DataFrame:
     from ironledger.plans.workouts import ingest_workouts
     t, reqs = _log(spark, root)
-    return ingest_workouts(reqs, t, session_time_zone(spark)).outcomes
+    return _written(ingest_workouts(reqs, t, session_time_zone(spark)), spark, "workouts", out)
 
 
 def weight_log_ingest(spark, root) -> DataFrame:
@@ -302,16 +308,16 @@ def profile_patch_apply(spark, root) -> DataFrame:
     return apply_profile_edits(reqs, t.users).appended["patched_users"]
 
 
-def role_change_apply(spark, root) -> DataFrame:
+def role_change_apply(spark, root, out=None) -> DataFrame:
     from ironledger.plans.roles import apply_role_changes
     t, reqs = _log(spark, root)
-    return apply_role_changes(reqs, t.users).outcomes
+    return _written(apply_role_changes(reqs, t.users), spark, "roles", out)
 
 
-def membership_ledger(spark, root) -> DataFrame:
+def membership_ledger(spark, root, out=None) -> DataFrame:
     from ironledger.plans.ledger import apply_ledger
     t, reqs = _log(spark, root)
-    return apply_ledger(reqs, t.paid_memberships, t.memberships, t.users).outcomes
+    return _written(apply_ledger(reqs, t.paid_memberships, t.memberships, t.users), spark, "ledger", out)
 
 
 def routine_create_apply(spark, root) -> DataFrame:
@@ -346,12 +352,9 @@ def register_users(spark, root) -> DataFrame:
 
 def _scratch(spark, name: str) -> str:
     """A new folder for one run's outputs, inside the session's checkpoint folder."""
-    import os
     import uuid
     from ironledger.session import checkpoint_dir
-    folder = os.path.join(checkpoint_dir(spark).removeprefix("file:"), f"{name}-{uuid.uuid4().hex}")
-    os.makedirs(folder, exist_ok=True)
-    return folder
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def json_document_sink(spark, root) -> DataFrame:

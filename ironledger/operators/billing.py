@@ -120,7 +120,8 @@ def active_members_daily(paid_memberships: DataFrame, as_of) -> DataFrame:
     30), so the work grows with the payments, not with their lengths.
     """
     first, last, days = P.day_range(as_of, "month")
-    covering = paid_memberships.where((F.col("date") <= F.lit(last)) & (F.col("expiry_date") >= F.lit(first)))
+    covering = paid_memberships.where((F.col("date") <= F.lit(last)) & (F.col("expiry_date") >= F.lit(first))
+                                      & (F.col("date") <= F.col("expiry_date")))
     start = F.greatest(F.col("date"), F.lit(first))
     end = F.least(F.col("expiry_date"), F.lit(last))
     per_day = (covering.select("user_id", F.explode(F.sequence(start, end)).alias("date"))

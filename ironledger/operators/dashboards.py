@@ -33,7 +33,7 @@ def member_dashboard(users, workouts, workout_exercises, sets, user_weight, paid
     weights = aligned_arrays(weight, ["user_id"], "bucket", {"weights": F.col("w")}, days,
                              {"weights": F.lit(None).cast("decimal(10,2)")})
     membership = current_membership(paid_memberships, day).select("user_id", "expiry_date")
-    last_workout = (workouts.where(F.col("date") < F.lit(P.ts_upper(day)).cast("timestamp_ntz"))
+    last_workout = (workouts.where(F.col("date") < P.day_end(day))
                     .groupBy("user_id").agg(F.to_date(F.max("date")).alias("last_workout_date")))
     empty_volumes = F.array(*[F.lit(0).cast(VOLUME)] * days)
     empty_weights = F.array(*[F.lit(None).cast("decimal(10,2)")] * days)

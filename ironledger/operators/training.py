@@ -35,7 +35,8 @@ def _workout_exercise_facts(workouts: DataFrame, workout_exercises: DataFrame, s
     """
     we = workout_exercises.select(F.col("id").alias("workout_exercise_id"), "workout_id", "exercise_id")
     joined = we.join(workouts, "workout_id")
-    totals = exercise_totals(sets)
+    # Only the wanted sets are summed: the join's runtime filter can then reach their scan.
+    totals = exercise_totals(sets.join(joined.select("workout_exercise_id"), "workout_exercise_id", "left_semi"))
     return joined.join(totals, "workout_exercise_id", "left" if keep_without_sets else "inner")
 
 

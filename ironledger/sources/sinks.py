@@ -42,6 +42,23 @@ def snapshot_sink(tables: dict[str, DataFrame], out_root: str, source_root: str
         df.write.mode("overwrite").parquet(os.path.join(out_root, f"{name}.parquet"))
 
 
+def write_applied(applied, out_root: str) -> DataFrame:
+    """Write all that a log job did under ``out_root`` and return its outcomes, read back.
+
+    Changed tables go to ``tables/``, new rows to ``appended/``, rejected requests to
+    ``quarantine``. Outcomes are written last, so a folder that has them is complete; a run
+    repeated after a stop replaces what it had written and applies nothing twice.
+    """
+    parts = {f"tables/{n}": df for n, df in applied.tables.items()}
+    parts |= {f"appended/{n}": df for n, df in applied.appended.items()}
+    if applied.quarantine is not None:
+        parts["quarantine"] = applied.quarantine
+    parts["outcomes"] = applied.outcomes
+    for name, df in parts.items():
+        df.write.mode("overwrite").parquet(f"{out_root}/{name}")
+    return applied.outcomes.sparkSession.read.schema(applied.outcomes.schema).parquet(f"{out_root}/outcomes")
+
+
 def json_documents(df: DataFrame, key: str = "id") -> DataFrame:
     """Each row as JSON text, null fields kept, next to its key."""
     return df.select(F.col(key), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("json"))
