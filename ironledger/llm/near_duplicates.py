@@ -10,9 +10,13 @@ Texts are posted under their coordinate-value pairs, and those that agree in at
   candidates alone.
 * Equal sets are one class from the start, represented by its smallest id.
 * A posting list is compared with one hub, its best-connected text, and not pair by pair:
-  the work grows with the list and not with its square. Texts that are similar to each
-  other but not to their hub must share shingles that the hub lacks, so they are posted
-  again under those, with a new hub, until a pass links nothing new.
+  the work grows with the list and not with its square. Two similar texts that are not both
+  similar to their hub differ from it in a common shingle, one that both have beyond it or
+  both lack: were there none, the hub would lie between them and be closer to each than
+  they are to each other. So texts are posted again under what sets them apart from their
+  hub, with a new hub, until a pass links nothing new.
+* Runs of ``RUN`` coordinates are posted too. Their lists hold only close texts, which find
+  each other there when a large group of less similar ones fills the lists of single values.
 """
 
 from __future__ import annotations
@@ -28,7 +32,9 @@ from ironledger.llm.storage import stored
 
 COORDINATES, MATCHES = 64, 40
 POSTED = COORDINATES - MATCHES + 1
+RUN = 4
 _MULTIPLIERS = words.constants(COORDINATES, 21)
+_IN_RUN = words.constants(COORDINATES, 22)
 _SIZES = np.arange(POSTED) / POSTED
 
 
@@ -53,6 +59,8 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 # coordinate to the next so that no pair is always apart, keep their lists short.
                 band = np.floor(np.log(np.maximum(sizes, 1))[:, None] / 0.65 + _SIZES).astype(np.uint64)
                 posted = words.mix(lows[:, :POSTED] ^ words.mix(band * np.uint64(64) + np.arange(POSTED, dtype=np.uint64)))
+                runs = words.mix((lows * _IN_RUN).reshape(len(sets), -1, RUN).sum(2, dtype=np.uint64))
+                posted = np.concatenate([posted, runs], 1)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[part.first_row:part.first_row + len(part)], pa.array(sizes),
                     pa.array([k.tobytes() if n else None for k, n in zip(keys.T.copy(), sizes, strict=True)], pa.binary()),
@@ -85,7 +93,7 @@ def _alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """``id, hub, linked, apart`` for each pair, on full sets; ``apart`` are the shingles the hub lacks."""
+    """``id, hub, linked, apart`` for each pair, on full sets; ``apart`` are the shingles only one has."""
     def compare(batches):
         for batch in batches:
             other = words.split(batch.column("hub_text"))
@@ -97,10 +105,10 @@ def _compare(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             for part in words.split(batch.column("text")):
                 for i, (a, b) in enumerate(zip(part.bounds, part.bounds[1:], strict=False)):
                     own, hub = words.shingle_set(part.hashes[a:b]), words.shingle_set(hubs[part.first_row + i])
-                    new = np.setdiff1d(own, hub, assume_unique=True)
-                    both = len(own) - len(new)
+                    one = np.setxor1d(own, hub, assume_unique=True)
+                    both = (len(own) + len(hub) - len(one)) // 2
                     linked.append(100 * both >= percent * (len(own) + len(hub) - both))
-                    apart.append(new.view(np.int64))
+                    apart.append(one.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("hub"), pa.array(linked, pa.bool_()),
                  pa.array(apart, pa.list_(pa.int64()))], ["id", "hub", "linked", "apart"])
@@ -142,7 +150,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                 break
         links = found if links is None else links.unionByName(found)
         groups = stored(connected_components(links))
-        # Shingles that several texts have beyond their common hub, unless all are connected already.
+        # Shingles in which several texts differ from their common hub, unless all are connected already.
         rest = (compared.select("id", "hub", F.size("apart").alias("n_apart"), F.explode("apart").alias("shingle"))
                 .select("id", (-F.col("n_apart")).alias("weight"), F.xxhash64("hub", "shingle").alias("key"))
                 .join(groups.withColumnRenamed("node", "id"), "id", "left")
