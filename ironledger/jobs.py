@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ironledger.operators import billing, body, dashboards, directory, documents, facts, quality, training
+from ironledger.operators import billing, body, dashboards, directory, documents, facts, quality, retries, training
 from ironledger.session import session_time_zone
 from ironledger.sources.tables import Tables
 from ironledger.sources.tables import table_scan as _table_scan
@@ -148,6 +148,10 @@ def membership_expiry_audit(spark, root) -> DataFrame:
     return billing.membership_expiry_audit(t.paid_memberships, t.memberships)
 
 
+def membership_cohorts(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return billing.membership_cohorts(Tables(spark, root).paid_memberships, as_of)
+
+
 def membership_catalog(spark, root) -> DataFrame:
     return directory.membership_catalog(Tables(spark, root).memberships)
 
@@ -226,6 +230,11 @@ def routine_document(spark, root) -> DataFrame:
     return documents.routine_document(t.routines, t.routine_exercises, t.exercises)
 
 
+def workout_document(spark, root) -> DataFrame:
+    t = Tables(spark, root)
+    return documents.workout_document(t.workouts, t.workout_exercises, t.workout_exercise_sets, t.exercises)
+
+
 # --- data quality and dashboards ---------------------------------------------
 
 def referential_integrity_report(spark, root) -> DataFrame:
@@ -237,6 +246,10 @@ def counter_reconciliation(spark, root) -> DataFrame:
     return quality.counter_reconciliation(t.users, t.workouts)
 
 
+def workout_retry_audit(spark, root) -> DataFrame:
+    return retries.workout_retry_audit(Tables(spark, root).api_requests)
+
+
 def member_dashboard(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return dashboards.member_dashboard(t.users, t.workouts, t.workout_exercises, t.workout_exercise_sets,

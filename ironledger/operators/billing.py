@@ -162,3 +162,24 @@ def membership_expiry_audit(paid_memberships: DataFrame, memberships: DataFrame)
     r = replayed_expiry(paid_memberships, memberships)
     agree = F.coalesce(F.col("replayed_expiry") == F.col("stored_expiry"), F.lit(False))
     return r.select("id", "user_id", "replayed_expiry", "stored_expiry", agree.alias("matches"))
+
+
+def membership_cohorts(paid_memberships: DataFrame, as_of) -> DataFrame:
+    """How many of the members who first paid in a month were active in it and each later month.
+
+    A member is active in a month if a payment covers any of its days up to ``as_of``.
+    Payments without an expiry, or with one before their own date, cover none but still
+    put the member into a cohort.
+    """
+    until, step = F.lit(str(P.as_date(as_of))).cast("date"), F.expr("interval 1 month")
+    paid = paid_memberships.where(F.col("date") <= until)
+    members = paid.groupBy("user_id").agg(F.trunc(F.min("date"), "month").alias("cohort"))
+    covered = F.sequence(F.trunc("date", "month"), F.trunc(F.least("expiry_date", until), "month"), step)
+    active = (paid.where("expiry_date >= date").select("user_id", F.explode(covered).alias("month")).distinct()
+              .join(members, "user_id").groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("n")))
+    months = F.explode(F.sequence("cohort", F.trunc(until, "month"), step))
+    n = F.coalesce("n", F.lit(0)).cast("bigint")
+    return (members.groupBy("cohort").agg(F.count(F.lit(1)).alias("members")).withColumn("month", months)
+            .join(active, ["cohort", "month"], "left")
+            .select("cohort", F.months_between("month", "cohort").cast("int").alias("months_since"), "members",
+                    n.alias("active_members"), (n / F.col("members")).alias("retention")))
