@@ -307,18 +307,20 @@ def workout_log_ingest(spark, root, out=None) -> DataFrame:
     return _written(ingest_workouts(reqs, t, session_time_zone(spark)), spark, "workouts", out)
 
 
-def weight_log_ingest(spark, root) -> DataFrame:
-    from pyspark.sql import functions as F
-    from ironledger.plans.weights import weight_posts
-    _, reqs = _log(spark, root)
-    return weight_posts(reqs).select("request_id", "user_id", "outcome", "weight",
-                                     F.col("date").alias("date"))
+def weight_log_ingest(spark, root, out=None) -> DataFrame:
+    from ironledger.plans.weights import apply_weight_posts
+    t, reqs = _log(spark, root)
+    return _written(apply_weight_posts(reqs, t.user_weight), spark, "weights", out)
 
 
-def profile_patch_apply(spark, root) -> DataFrame:
+def profile_patch_apply(spark, root, out=None) -> DataFrame:
+    """Write the edited users table and each request's outcome; return the users that changed."""
     from ironledger.plans.profiles import apply_profile_edits
     t, reqs = _log(spark, root)
-    return apply_profile_edits(reqs, t.users).appended["patched_users"]
+    applied, out = apply_profile_edits(reqs, t.users), out or _scratch(spark, "profiles")
+    _written(applied, spark, "profiles", out)
+    patched = applied.appended["patched_users"]
+    return spark.read.schema(patched.schema).parquet(f"{out}/appended/patched_users")
 
 
 def role_change_apply(spark, root, out=None) -> DataFrame:
