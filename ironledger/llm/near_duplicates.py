@@ -11,10 +11,10 @@ Texts are posted under their coordinate-value pairs, and those that agree in at
 * Equal sets are one class from the start, represented by its smallest id.
 * A posting list is compared with one hub, its best-connected text, and not pair by pair:
   the work grows with the list and not with its square. Two similar texts that are not both
-  similar to their hub differ from it in a common shingle, one that both have beyond it or
-  both lack: were there none, the hub would lie between them and be closer to each than
-  they are to each other. So texts are posted again under what sets them apart from their
-  hub, with a new hub, until a pass links nothing new.
+  similar to their hub differ from it in much the same shingles, those that both have beyond
+  it or both lack: at least a third of them all where neither is similar to it. So texts are
+  posted again under ``APART`` minima of the shingles that set them apart from their hub, with
+  a new hub, until a pass links nothing new.
 * Runs of ``RUN`` coordinates are posted too. Their lists hold only close texts, which find
   each other there when a large group of less similar ones fills the lists of single values.
 """
@@ -33,9 +33,11 @@ from ironledger.llm.storage import stored
 COORDINATES, MATCHES = 64, 40
 POSTED = COORDINATES - MATCHES + 1
 RUN = 4
+APART = 32
 _MULTIPLIERS = words.constants(COORDINATES, 21)
 _IN_RUN = words.constants(COORDINATES, 22)
 _SIZES = np.arange(POSTED) / POSTED
+_NONE = np.uint64((1 << 64) - 1)
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
@@ -93,7 +95,10 @@ def _alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """``id, hub, linked, apart`` for each pair, on full sets; ``apart`` are the shingles only one has."""
+    """``id, hub, linked, n_apart, apart`` for each pair, on full sets.
+
+    ``n_apart`` counts the shingles that only one of the two has; ``apart`` has their minima.
+    """
     def compare(batches):
         for batch in batches:
             other = words.split(batch.column("hub_text"))
@@ -101,22 +106,24 @@ def _compare(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             for part in other:
                 hubs.update({part.first_row + i: part.hashes[a:b]
                              for i, (a, b) in enumerate(zip(part.bounds, part.bounds[1:], strict=False))})
-            linked, apart = [], []
+            linked, sizes, apart = [], [], []
             for part in words.split(batch.column("text")):
                 for i, (a, b) in enumerate(zip(part.bounds, part.bounds[1:], strict=False)):
                     own, hub = words.shingle_set(part.hashes[a:b]), words.shingle_set(hubs[part.first_row + i])
                     one = np.setxor1d(own, hub, assume_unique=True)
                     both = (len(own) + len(hub) - len(one)) // 2
                     linked.append(100 * both >= percent * (len(own) + len(hub) - both))
-                    apart.append(one.view(np.int64))
+                    sizes.append(len(one))
+                    apart.append([(one * by).min(initial=_NONE) for by in _MULTIPLIERS[:APART]])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("hub"), pa.array(linked, pa.bool_()),
-                 pa.array(apart, pa.list_(pa.int64()))], ["id", "hub", "linked", "apart"])
+                [batch.column("id"), batch.column("hub"), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int64()),
+                 _lists(np.array(apart, np.uint64).reshape(-1, APART).view(np.int64))],
+                ["id", "hub", "linked", "n_apart", "apart"])
 
     return (pairs.join(texts, "id")
             .join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub")
             .select("id", "hub", "text", "hub_text")
-            .mapInArrow(compare, "id long, hub long, linked boolean, apart array<long>"))
+            .mapInArrow(compare, "id long, hub long, linked boolean, n_apart long, apart array<long>"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -150,9 +157,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                 break
         links = found if links is None else links.unionByName(found)
         groups = stored(connected_components(links))
-        # Shingles in which several texts differ from their common hub, unless all are connected already.
-        rest = (compared.select("id", "hub", F.size("apart").alias("n_apart"), F.explode("apart").alias("shingle"))
-                .select("id", (-F.col("n_apart")).alias("weight"), F.xxhash64("hub", "shingle").alias("key"))
+        # Texts that differ from their common hub in much the same, unless all are connected already.
+        rest = (compared.select("id", "hub", "n_apart", F.posexplode("apart").alias("coordinate", "low"))
+                .select("id", (-F.col("n_apart")).alias("weight"), F.xxhash64("hub", "coordinate", "low").alias("key"))
                 .join(groups.withColumnRenamed("node", "id"), "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
         split = (rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
