@@ -30,9 +30,13 @@ def set_facts(spark: SparkSession, root: str) -> DataFrame:
     return facts.set_facts(t.workout_exercise_sets, t.workout_exercises, t.workouts, t.exercises, t.muscle_groups)
 
 
-def set_history_rebuild(spark: SparkSession, root: str) -> DataFrame:
+def set_history_rebuild(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the flat history of all sets to ``out`` and return it, read back."""
     t = Tables(spark, root)
-    return facts.set_history(t.workout_exercise_sets, t.workout_exercises, t.workouts, t.exercises)
+    history = facts.set_history(t.workout_exercise_sets, t.workout_exercises, t.workouts, t.exercises)
+    path = f"{out or _scratch(spark, 'set-history')}/sets"
+    history.write.mode("overwrite").parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
 
 
 def calendar_gap_fill(spark, root, as_of=DEFAULT_AS_OF, period=DEFAULT_PERIOD) -> DataFrame:
@@ -270,10 +274,12 @@ def _log(spark, root):
     return t, requests(t.api_requests)
 
 
-def workout_json_source(spark, root) -> DataFrame:
+def workout_json_source(spark, root, out=None) -> DataFrame:
+    """Write the posts that cannot be read, with the reason; return the rows of the others."""
     from ironledger.sources.workout_json import workout_json_source as parse
     _, reqs = _log(spark, root)
-    rows, _ = parse(reqs, session_time_zone(spark))
+    rows, rejects = parse(reqs, session_time_zone(spark))
+    rejects.write.mode("overwrite").parquet(f"{out or _scratch(spark, 'parsed-workouts')}/rejects")
     return rows
 
 
@@ -335,32 +341,39 @@ def membership_ledger(spark, root, out=None) -> DataFrame:
     return _written(apply_ledger(reqs, t.paid_memberships, t.memberships, t.users), spark, "ledger", out)
 
 
-def routine_create_apply(spark, root) -> DataFrame:
-    from ironledger.plans.routines import creations
+def routine_create_apply(spark, root, out=None) -> DataFrame:
+    from ironledger.plans.routine_jobs import apply_creations
     t, reqs = _log(spark, root)
-    outcomes, _ = creations(reqs, t.users, t.routines, None)
-    return outcomes.select("request_id", "outcome", "name", "exercises")
+    return _written(apply_creations(reqs, t), spark, "new-routines", out)
 
 
-def routine_replace_apply(spark, root) -> DataFrame:
-    from ironledger.plans.routine_jobs import replace_result
+def routine_replace_apply(spark, root, out=None) -> DataFrame:
+    """Write both routine tables and each request's outcome; return the routines that changed."""
+    from ironledger.plans.routine_jobs import apply_replacements
     t, reqs = _log(spark, root)
-    return replace_result(reqs, t)
+    applied, out = apply_replacements(reqs, t), out or _scratch(spark, "edited-routines")
+    _written(applied, spark, "edited-routines", out)
+    replaced = applied.appended["replaced_routines"]
+    return spark.read.schema(replaced.schema).parquet(f"{out}/appended/replaced_routines")
 
 
-def routine_delete_apply(spark, root) -> DataFrame:
-    from ironledger.plans.routine_jobs import delete_result
+def routine_delete_apply(spark, root, out=None) -> DataFrame:
+    from ironledger.plans.routine_jobs import apply_deletes
     t, reqs = _log(spark, root)
-    return delete_result(reqs, t)
+    return _written(apply_deletes(reqs, t), spark, "deleted-routines", out)
 
 
-def request_log_apply(spark, root) -> DataFrame:
+def request_log_apply(spark, root, out=None) -> DataFrame:
     from ironledger.plans.request_log import apply_request_log
-    return apply_request_log(Tables(spark, root), session_time_zone(spark)).outcomes
+    return _written(apply_request_log(Tables(spark, root), session_time_zone(spark)), spark, "log", out)
 
 
-def register_users(spark, root) -> DataFrame:
-    return directory.register_users(Tables(spark, root).users)
+def register_users(spark, root, out=None) -> DataFrame:
+    """Write the accounts that the accepted sign-ups open; return each sign-up's outcome."""
+    from ironledger.plans.common import Applied
+    users = Tables(spark, root).users
+    return _written(Applied(outcomes=directory.register_users(users),
+                            appended={"users": directory.registered_accounts(users)}), spark, "sign-ups", out)
 
 
 # --- sinks and streams ----------------------------------------------------------
@@ -387,6 +400,7 @@ def append_sink(spark, root) -> DataFrame:
     out = _scratch(spark, "append")
     applied = ingest_workouts(reqs, t, session_time_zone(spark))
     append(applied.appended, out)
+    applied.release()
     return spark.read.parquet(os.path.join(out, "workouts"))
 
 
@@ -399,6 +413,7 @@ def snapshot_sink(spark, root) -> DataFrame:
     applied = apply_request_log(Tables(spark, root), session_time_zone(spark))
     out = _scratch(spark, "snapshot")
     snapshot(applied.tables, out, source_root=root)
+    applied.release()
     parts = [spark.read.parquet(f"{out}/{n}.parquet").agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(n).alias("table"), "rows") for n in applied.tables]
     return reduce(DataFrame.unionByName, parts)

@@ -16,12 +16,17 @@ class Applied:
 
     ``tables`` maps a table name to its new complete contents; ``appended`` maps a
     table name to the rows it added (already included in ``tables`` when both are
-    present).
+    present). ``cached`` are the rows kept in memory for them until ``release``.
     """
     outcomes: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     appended: dict[str, DataFrame] = field(default_factory=dict)
     quarantine: DataFrame | None = None
+    cached: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
 
 
 def order_key(prefix: str = "") -> Column:

@@ -52,7 +52,8 @@ def removed_training(purged: DataFrame, workouts_all: DataFrame, exercises_all:
 
 def apply_request_log(tables, session_tz: str) -> Applied:
     """Apply every request; return the per-request outcomes and the final tables."""
-    reqs = requests(tables.api_requests)
+    # Every job and every written table reads the deduplicated, routed log.
+    reqs = requests(tables.api_requests).persist()
     users0 = tables.users
 
     changes = roles.role_changes(reqs, users0)
@@ -101,4 +102,5 @@ def apply_request_log(tables, session_tz: str) -> Applied:
     result = (reqs.select("request_id", "route", "kind")
               .join(outcomes, "request_id", "left")
               .select("request_id", "route", F.coalesce("outcome", F.lit("unknown_route")).alias("outcome")))
-    return Applied(outcomes=result, tables=final, quarantine=quarantine(reqs, result))
+    return Applied(outcomes=result, tables=final, quarantine=quarantine(reqs, result),
+                   cached=[reqs, *ingest.cached])

@@ -56,6 +56,7 @@ def write_applied(applied, out_root: str) -> DataFrame:
     parts["outcomes"] = applied.outcomes
     for name, df in parts.items():
         df.write.mode("overwrite").parquet(f"{out_root}/{name}")
+    applied.release()
     return applied.outcomes.sparkSession.read.schema(applied.outcomes.schema).parquet(f"{out_root}/outcomes")
 
 
