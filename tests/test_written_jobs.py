@@ -79,3 +79,14 @@ def test_whole_log_writes_every_table_once(spark, tmp_path):
     workouts = spark.read.parquet(f"{out}/tables/workouts")
     assert workouts.count() == workouts.select("id").distinct().count() > 0
     assert spark.read.parquet(f"{out}/tables/users").count() == Tables(spark, root).users.count()
+
+
+def test_unreadable_posts_are_written_with_a_reason(spark, tmp_path):
+    rows = jobs.workout_json_source(spark, data_root("sf0.001"), out=f"{tmp_path}/parsed")
+    rejects = spark.read.parquet(f"{tmp_path}/parsed/rejects")
+    assert rejects.count() > 0 and rejects.join(rows, "request_id", "left_semi").isEmpty()
+
+
+def test_set_history_is_written(spark, tmp_path):
+    history = jobs.set_history_rebuild(spark, data_root("sf0.001"), out=f"{tmp_path}/history")
+    assert 0 < history.count() == spark.read.parquet(f"{tmp_path}/history/sets").count()
