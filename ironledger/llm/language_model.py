@@ -9,13 +9,16 @@ the class of the next word, then the word within the class.
 * All other words fall into classes by a hash; within one, a word has its share of the
   corpus counts. Those counts are kept in a table and joined, never held in one place.
 
-Training uses truncated backpropagation on one window of every training document, at a
-place given by a hash. Each task trains on its own rows and the results are averaged, so
-more data means more tasks and not longer ones.
+Training reads every word of every training document: truncated backpropagation over
+consecutive windows, with the state carried from one to the next. Each task trains on its
+own rows and the results are averaged by words, so more data means more tasks and not
+longer ones.
 """
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -78,7 +81,7 @@ class Network:
             slopes["c"] += h.T @ off
             slopes["cb"] += off.sum(0)
             slopes["h"] = off @ self.c.T
-        order = np.argsort(kind, kind="stable")
+        order = np.argsort(kind.astype(np.int16), kind="stable")
         cuts = np.searchsorted(kind[order], np.arange(HEAD // CLASS + 1))
         for k in np.flatnonzero(np.diff(cuts)):
             at, own = order[cuts[k]:cuts[k + 1]], slice(k * CLASS, (k + 1) * CLASS)
@@ -93,39 +96,75 @@ class Network:
                 slopes["h"][at] += off @ self.w[own]
         return out
 
-    def train(self, windows: np.ndarray, known: dict[str, np.ndarray], rate: float = 0.05) -> None:
-        """One AdaGrad step by truncated backpropagation; -1 marks places after a text's end."""
-        windows = windows[np.argsort((windows < 0).sum(1), kind="stable")]
-        h, steps = np.zeros((len(windows), HIDDEN), np.float32), []
-        for t in range(windows.shape[1] - 1):
-            n = int((windows[:, t + 1] >= 0).sum())  # full lanes come first
+    def slopes(self, windows: np.ndarray, h: np.ndarray, slopes: dict[str, np.ndarray]) -> np.ndarray:
+        """Add the slopes of one window, by truncated backpropagation; returns the states after it.
+
+        Each row holds the symbol before the window and then its own, -1 after the last; longer
+        rows come first. ``h`` are the states before.
+        """
+        steps = []
+        for t, n in enumerate((windows[:, 1:] >= 0).sum(0).tolist()):
             if not n:
                 break
-            before = h[:n]
-            h, *kept = self.step(windows[:n, t], before)
-            steps.append((before, h, kept, windows[:n, t], windows[:n, t + 1]))
-        if not steps:
-            return
-        slopes = {k: np.zeros_like(v) for k, v in self.values.items()}
-        states = np.concatenate([s[1] for s in steps])
-        self.log_likelihood(states, np.concatenate([s[4] for s in steps]), slopes)
-        back, end, inputs = np.zeros((0, HIDDEN), np.float32), len(states), []
-        for before, _, (z, r, n, a), symbol, _ in reversed(steps):
-            d = slopes["h"][end - len(z):end].copy()
-            end -= len(z)
+            symbol = windows[:n, t]
+            within = (symbol != 0)[:, None]  # nothing is carried over the end of a text
+            before = h[:n] * within
+            h, *kept = self.step(symbol, before)
+            steps.append((h, windows[:n, t + 1], before, symbol, within, *kept))
+        states, target, before, symbol, within, z, r, n, a = (np.concatenate(x) for x in zip(*steps, strict=True))
+        self.log_likelihood(states, target, slopes)
+        to_z, to_n, to_r = (before - n) * z * (1 - z), (1 - z) * (1 - n ** 2), a * r * (1 - r)
+        da, dn = np.empty((len(states), 3 * HIDDEN), np.float32), np.empty_like(states)
+        back, end = np.zeros((0, HIDDEN), np.float32), len(states)
+        for step in reversed(steps):
+            at = slice(end - len(step[0]), end)
+            end = at.start
+            d, own = slopes["h"][at], da[at]
             d[:len(back)] += back
-            dn = d * (1 - z) * (1 - n ** 2)
-            dx = np.concatenate([d * (before - n) * z * (1 - z), dn * a * r * (1 - r), dn], 1)
-            da = dx.copy()
-            da[:, 2 * HIDDEN:] *= r
-            slopes["u"] += before.T @ da
-            back = d * z + da @ self.u.T
-            inputs.append((symbol, dx))
-        np.add.at(slopes["i"], np.concatenate([s for s, _ in inputs]), np.concatenate([d for _, d in inputs]))
-        for k, v in self.values.items():
-            slope = slopes[k] / len(states)
-            known[k] += slope ** 2
-            v -= rate * slope / (np.sqrt(known[k]) + 1e-6)
+            dn[at] = d * to_n[at]
+            own[:, :HIDDEN] = d * to_z[at]
+            own[:, HIDDEN:2 * HIDDEN] = dn[at] * to_r[at]
+            own[:, 2 * HIDDEN:] = dn[at] * r[at]
+            back = (d * z[at] + own @ self.u.T) * within[at]
+        slopes["u"] += before.T @ da
+        da[:, 2 * HIDDEN:] = dn
+        order = np.argsort(symbol, kind="stable")
+        found, first = np.unique(symbol[order], return_index=True)
+        slopes["i"][found] += np.add.reduceat(da[order], first)
+        return h
+
+    def train(self, symbols: np.ndarray, bounds: np.ndarray, known: dict[str, np.ndarray], rate: float = 0.05) -> None:
+        """Learn from every symbol of the texts ``symbols[bounds[i]:bounds[i + 1]]``, several texts at a time.
+
+        An AdaGrad step follows each ``LANES * WINDOW`` words or so, also where one long text is left, so
+        all words weigh the same.
+        """
+        lanes = [(0, i, []) for i in range(min(LANES, len(bounds) - 1))]
+        lengths = np.diff(bounds)
+        for text in np.argsort(-lengths, kind="stable").tolist():  # each follows the shortest lane's last
+            filled, i, texts = lanes[0]
+            texts.append(text)
+            heapq.heapreplace(lanes, (filled + int(lengths[text]), i, texts))
+        lanes.sort(reverse=True)
+        stream = np.concatenate([symbols[:0], *(symbols[bounds[t]:bounds[t + 1]] for _, _, texts in lanes for t in texts)])
+        lengths = np.array([filled for filled, _, _ in lanes], np.int64)
+        first, longest = np.cumsum(lengths) - lengths, int(lengths.max(initial=0))
+        h, slopes, gathered = np.zeros((len(lanes), HIDDEN), np.float32), {}, 0
+        for start in range(0, longest, WINDOW):
+            n = int((lengths > start).sum())
+            at = start + np.arange(-1, WINDOW)
+            rows = stream[np.clip(first[:n, None] + at, 0, len(stream) - 1)]
+            rows = np.where(at < 0, 0, np.where(at < lengths[:n, None], rows, -1)).astype(np.int16)
+            slopes = slopes or {k: np.zeros_like(v) for k, v in self.values.items()}
+            h = self.slopes(rows, h[:n], slopes)
+            gathered += int((rows[:, 1:] >= 0).sum())
+            if 2 * gathered < LANES * WINDOW and start + WINDOW < longest:
+                continue
+            for k, v in self.values.items():
+                slope = slopes[k] / np.float32(LANES * WINDOW)
+                known[k] += slope ** 2
+                v -= rate * slope / (np.sqrt(known[k]) + 1e-6)
+            slopes, gathered = {}, 0
 
     def score(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """ln P of each text ``symbols[bounds[i]:bounds[i + 1]]``, each ending with the end symbol."""
@@ -200,39 +239,32 @@ def _count(docs: DataFrame) -> DataFrame:
 
 
 def _fit(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> Network:
-    """Train on a window of every document: each task on its own, then the weighted mean."""
-    def cut(batches):
+    """Train on all words of every document: each task on its own, then the mean weighted by words."""
+    def look_up(batches):
         for batch in batches:
             for _, stream, bounds in _streams(batch):
-                symbol = np.concatenate([vocabulary.find(stream)[0], np.full(WINDOW + 1, -1)])
-                length = np.diff(bounds)
-                start = (words.mix(stream[bounds[:-1]] + length.astype(np.uint64))
-                         % np.maximum(length - WINDOW, 1).astype(np.uint64)).astype(np.int64)
-                at = start[:, None] + np.arange(-1, WINDOW)
-                rows = symbol[np.minimum(bounds[:-1, None] + np.maximum(at, 0), len(symbol) - 1)]
-                rows = np.where(at < 0, 0, np.where(at < length[:, None], rows, -1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(
-                    np.arange(len(rows) + 1, dtype=np.int32) * (WINDOW + 1), rows.ravel())], ["window"])
+                    bounds.astype(np.int32), vocabulary.find(stream)[0].astype(np.int16))], ["symbols"])
 
-    windows = stored(docs.select("text").mapInArrow(cut, "window array<int>"))
+    texts = stored(docs.select("text").mapInArrow(look_up, "symbols array<short>"))
     for _ in range(ROUNDS):
         given = network.values
 
         def learn(batches, given=given):
-            own, known, seen = Network({k: v.copy() for k, v in given.items()}), None, 0
+            own, seen = Network({k: v.copy() for k, v in given.items()}), 0
             known = {k: np.full_like(v, 1e-4) for k, v in given.items()}
             for batch in batches:
-                rows = batch.column("window").flatten().to_numpy().reshape(-1, WINDOW + 1)
-                for i in range(0, len(rows), LANES):
-                    own.train(rows[i:i + LANES], known)
-                seen += len(rows)
+                column = batch.column("symbols")
+                bounds = column.offsets.to_numpy()
+                own.train(column.values.to_numpy(), bounds, known)
+                seen += int(bounds[-1] - bounds[0])
             if seen:
                 flat = np.concatenate([v.ravel() for v in own.values.values()]).astype(float)
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen),
-                                                  pa.array(np.full(len(flat), seen))], ["at", "value", "rows"])
+                                                  pa.array(np.full(len(flat), seen))], ["at", "value", "words"])
 
-        mean = (windows.mapInArrow(learn, "at long, value double, rows long").groupBy("at")
-                .agg((F.sum("value") / F.sum("rows")).alias("value")).toArrow())
+        mean = (texts.mapInArrow(learn, "at long, value double, words long").groupBy("at")
+                .agg((F.sum("value") / F.sum("words")).alias("value")).toArrow())
         if not len(mean):
             break
         flat = np.zeros(len(mean), np.float32)
