@@ -11,17 +11,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known sentences of public licences, by identifier.
-SENTENCES = {
-    "names-mit": ["Released under the MIT License.", "Licensed under the MIT License.",
-                  "This project is licensed under the MIT License."],
-    "names-apache-2": ["Licensed under the Apache License, Version 2.0.",
-                       'Licensed under the Apache License, Version 2.0 (the "License");'],
-    "names-gpl-3": ["This work is licensed under the GNU General Public License, version 3.",
-                    "Licensed under the GNU General Public License, version 3."],
-    "names-cc-by-nc-4": ["Licensed under CC BY-NC 4.0.",
-                         "This work is licensed under CC BY-NC 4.0."],
-    "names-cc-by-4": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
+#: What licences are called where a text names its own.
+NAMES = {
+    "names-mit": ["the MIT License"],
+    "names-apache-2": ["the Apache License, Version 2.0", 'the Apache License, Version 2.0 (the "License")'],
+    "names-gpl-2": ["the GNU General Public License, version 2", "the GNU General Public License v2.0"],
+    "names-gpl-3": ["the GNU General Public License, version 3", "the GNU General Public License v3.0"],
+    "names-lgpl-2": ["the GNU Lesser General Public License, version 2.1", "the GNU Lesser General Public License v2.1"],
+    "names-lgpl-3": ["the GNU Lesser General Public License, version 3", "the GNU Lesser General Public License v3.0"],
+    "names-agpl-3": ["the GNU Affero General Public License, version 3", "the GNU Affero General Public License v3.0"],
+    "names-mpl-2": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],
+    "names-isc": ["the ISC License"],
+    "names-bsd-2": ["the BSD 2-Clause License"],
+    "names-bsd-3": ["the BSD 3-Clause License"],
+    "names-cc0": ["CC0 1.0", "CC0 1.0 Universal"],
+    "names-cc-by-4": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
+    "names-cc-by-sa-4": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "names-cc-by-nd-4": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "names-cc-by-nc-4": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "names-cc-by-nc-sa-4": ["CC BY-NC-SA 4.0",
+                            "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "names-cc-by-nc-nd-4": ["CC BY-NC-ND 4.0",
+                            "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+}
+
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+_GNU_3 = _GNU + ", either version 3 of the License, or (at your option) any later version."
+
+#: Known sentences of licences, by identifier.
+SENTENCES = {i: [f"{start} under {name}." for name in names for start in (
+    "Released", "Licensed", "This work is licensed", "This project is licensed")] for i, names in NAMES.items()} | {
+    "reserved": ["All rights reserved."],
+    "gpl-terms": [_GNU.format("General Public License")],
+    "lgpl-terms": [_GNU.format("Lesser General Public License")],
+    "version-2": ["either version 2 of the License, or (at your option) any later version."],
+    "version-2-1": ["either version 2.1 of the License, or (at your option) any later version."],
+    "gpl-3-terms": [_GNU_3.format("General Public License")],
+    "lgpl-3-terms": [_GNU_3.format("Lesser General Public License")],
+    "agpl-3-terms": [_GNU_3.format("Affero General Public License")],
+    # "v. 2.0" is cut after its first mark; earlier versions begin with other words.
+    "mpl-2-terms": ["This Source Code Form is subject to the terms of the Mozilla Public License, v."],
+    "isc-grant": [f"Permission to use, copy, modify, {both} distribute this software for any purpose with or without fee "
+                  "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                  "copies." for both in ("and", "and/or")],
     "apache-comply": ["you may not use this file except in compliance with the License."],
     "apache-copy": ["You may obtain a copy of the License at"],
     "free-grant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
@@ -44,15 +76,38 @@ SENTENCES = {
 
 #: Licences and the sentences that make them, in order; longer rules are tried first.
 RULES = [
+    ("BSD-3-Clause", ["reserved", "bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-2-Clause", ["reserved", "bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["names-apache-2", "apache-comply", "apache-copy"]),
     ("MIT", ["free-grant", "notice-kept"]),
+    ("GPL-2.0", ["gpl-terms", "version-2"]),
+    ("LGPL-2.1", ["lgpl-terms", "version-2-1"]),
+    ("GPL-3.0", ["gpl-3-terms"]),
+    ("LGPL-3.0", ["lgpl-3-terms"]),
+    ("AGPL-3.0", ["agpl-3-terms"]),
+    ("MPL-2.0", ["mpl-2-terms"]),
+    ("ISC", ["isc-grant"]),
     ("MIT", ["names-mit"]),
     ("Apache-2.0", ["names-apache-2"]),
+    ("GPL-2.0", ["names-gpl-2"]),
     ("GPL-3.0", ["names-gpl-3"]),
+    ("LGPL-2.1", ["names-lgpl-2"]),
+    ("LGPL-3.0", ["names-lgpl-3"]),
+    ("AGPL-3.0", ["names-agpl-3"]),
+    ("MPL-2.0", ["names-mpl-2"]),
+    ("ISC", ["names-isc"]),
+    ("BSD-2-Clause", ["names-bsd-2"]),
+    ("BSD-3-Clause", ["names-bsd-3"]),
+    ("CC0-1.0", ["names-cc0"]),
+    ("CC-BY-NC-SA-4.0", ["names-cc-by-nc-sa-4"]),
+    ("CC-BY-NC-ND-4.0", ["names-cc-by-nc-nd-4"]),
     ("CC-BY-NC-4.0", ["names-cc-by-nc-4"]),
+    ("CC-BY-SA-4.0", ["names-cc-by-sa-4"]),
+    ("CC-BY-ND-4.0", ["names-cc-by-nd-4"]),
     ("CC-BY-4.0", ["names-cc-by-4"]),
+    ("All rights reserved", ["reserved"]),
 ]
 
 
@@ -85,9 +140,13 @@ def licences(docs: DataFrame, known: dict = SENTENCES, rules: list = RULES) -> D
              .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "sentence_id"))).alias("_found"))
              .select("doc_id", F.col("_found.sentence_id").alias("sentence_ids")))
     left = F.concat(F.lit("|"), F.array_join("sentence_ids", "||"), F.lit("|"))
-    for i, (_, sequence) in enumerate(rules):  # what one rule has matched is not there for the next
-        pattern = "".join(f"|{s}|" for s in sequence)
-        found = found.withColumn(f"_hit{i}", left.contains(pattern))
-        left = F.replace(left, F.lit(pattern), F.lit("|+|"))
-    names = F.array(*[F.when(F.col(f"_hit{i}"), F.lit(name)) for i, (name, _) in enumerate(rules)])
-    return found.select("doc_id", F.array_distinct(F.array_compact(names)).alias("licences"), "sentence_ids")
+    steps = F.array(*[F.struct(F.lit("".join(f"|{s}|" for s in sequence)).alias("pattern"), F.lit(name).alias("name"))
+                      for name, sequence in rules])
+    names = F.aggregate(  # what one rule has matched is not there for the next
+        steps, F.struct(left.alias("left"), F.array().cast("array<string>").alias("names")),
+        lambda so_far, rule: F.struct(
+            F.replace(so_far["left"], rule["pattern"], F.lit("|+|")).alias("left"),
+            F.when(so_far["left"].contains(rule["pattern"]), F.array_append(so_far["names"], rule["name"]))
+            .otherwise(so_far["names"]).alias("names")),
+        lambda so_far: F.array_distinct(so_far["names"]))
+    return found.select("doc_id", names.alias("licences"), "sentence_ids")
