@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ironledger.llm import (decontamination, language_model, licenses, near_duplicates, packing, quality_rules,
-                            repeated_passages, token_files, toxicity, url_filter)
+                            repeated_passages, token_files, toxicity, url_filter, vector_search)
 from ironledger.llm.storage import shared_folder, stored
 from ironledger.sources.tables import table_path
 
@@ -105,3 +105,9 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = language_model.score_documents(docs, docs.where(_id_remainder(10) != 0))
     return scored.select("doc_id", (_id_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "embedding")
+    return vector_search.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0))
