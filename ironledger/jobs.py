@@ -17,10 +17,13 @@ from ironledger.sources.tables import table_scan as _table_scan
 # Day of the store snapshot the reports describe unless told otherwise.
 DEFAULT_AS_OF = "2026-12-01"
 DEFAULT_PERIOD = "month"
+# Tables whose rows are counted: the store and the members' request log.
+SCANNED = ("users", "muscle_groups", "exercises", "memberships", "routines", "routine_exercises", "workouts",
+           "workout_exercises", "workout_exercise_sets", "paid_memberships", "user_weight", "api_requests")
 
 
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
-    return _table_scan(spark, root)
+    return _table_scan(spark, root, SCANNED)
 
 
 # --- training facts -------------------------------------------------------
@@ -224,6 +227,10 @@ def muscle_group_catalog(spark, root) -> DataFrame:
     return directory.muscle_group_catalog(Tables(spark, root).muscle_groups)
 
 
+def recipe_index(spark, root) -> DataFrame:
+    return directory.recipe_index(Tables(spark, root).recipes)
+
+
 def user_profile(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return directory.user_profile(t.users, t.paid_memberships, t.workouts, t.routines, as_of)
@@ -368,6 +375,26 @@ def request_log_apply(spark, root, out=None) -> DataFrame:
     return _written(apply_request_log(Tables(spark, root), session_time_zone(spark)), spark, "log", out)
 
 
+def _staff_log(spark, root):
+    from ironledger.sources.requests import STAFF_ROUTES, requests
+    t = Tables(spark, root)
+    return t, requests(t.staff_requests, STAFF_ROUTES)
+
+
+def coaching_log_apply(spark, root, out=None) -> DataFrame:
+    """Write the links and assignments that coaches' requests leave; return each request's outcome."""
+    from ironledger.plans.coaching import apply_coaching
+    t, reqs = _staff_log(spark, root)
+    return _written(apply_coaching(reqs, t.users, t.routines, t.coach_clients, t.user_routines), spark, "coaching", out)
+
+
+def catalog_log_apply(spark, root, out=None) -> DataFrame:
+    """Write the catalogs that staff's requests leave; return each request's outcome and the row's name."""
+    from ironledger.plans.catalog import apply_catalog
+    t, reqs = _staff_log(spark, root)
+    return _written(apply_catalog(reqs, t, t.users), spark, "catalog", out)
+
+
 def register_users(spark, root, out=None) -> DataFrame:
     """Write the accounts that the accepted sign-ups open; return each sign-up's outcome."""
     from ironledger.plans.common import Applied

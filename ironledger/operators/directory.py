@@ -1,9 +1,9 @@
 """Rosters, catalogs, lookups and profile cards.
 
-The store has no coach-client or user-routine table in the snapshot, so both are
-derived from training: a member is assigned every existing routine they trained
-on, and a member's coach is the author of the routine of their latest workout
-(``facts.coach_links``).
+These reports show who trains with whom, not what staff entered: a member is assigned
+every existing routine they trained on, and a member's coach is the author of the routine
+of their latest workout (``facts.coach_links``). The store's own links and assignments,
+``coach_clients`` and ``user_routines``, are kept by ``plans.coaching``.
 """
 
 from __future__ import annotations
@@ -145,6 +145,11 @@ def visible_workouts(workouts: DataFrame, routines: DataFrame, users: DataFrame)
                     ((F.col("viewer_id") == F.col("user_id")) | F.col("staff").isNotNull()).alias("visible")))
 
 
+def recipe_index(recipes: DataFrame) -> DataFrame:
+    """All recipes by id, with their names as stored."""
+    return recipes.select("id", "name").orderBy("id")
+
+
 def muscle_group_catalog(muscle_groups: DataFrame) -> DataFrame:
     """Muscle groups in display order: name ignoring case and accents, then id.
 

@@ -45,6 +45,21 @@ def static_roles(users: DataFrame) -> DataFrame:
     return users.select(F.col("id").alias("user_id"), "role")
 
 
+def latest_before(probes: DataFrame, events: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``probes`` with ``name``: the ``value`` of the latest of ``events`` on the same keys before each.
+
+    Both have ``keys`` and the columns of ``ORDER``. Events and slim probes share one running
+    window per key, so a probe never meets all events of its key.
+    """
+    slim = probes.select(*keys, *ORDER).withColumn("value", F.lit(None).cast(events.schema["value"].dataType))
+    both = slim.withColumn("_probe", F.lit(True)).unionByName(
+        events.select(*keys, *ORDER, "value").withColumn("_probe", F.lit(False)))
+    earlier = Window.partitionBy(*keys).orderBy(*ORDER, F.desc("_probe")).rowsBetween(Window.unboundedPreceding, -1)
+    found = (both.withColumn(name, F.last("value", ignorenulls=True).over(earlier)).where("_probe")
+             .select("request_id", name))
+    return probes.join(found, "request_id", "left")
+
+
 def role_at(reqs: DataFrame, users: DataFrame, role_events: DataFrame | None) -> DataFrame:
     """``reqs`` with ``actor_role``: the actor's role when the request arrives.
 

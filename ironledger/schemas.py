@@ -32,6 +32,11 @@ TABLE_DDL = {
     "user_weight": "id bigint, user_id bigint, weight decimal(10,2), date date",
     "api_requests": "request_id bigint, received_at timestamp_ntz, actor_id bigint, "
                     "method string, path string, body string",
+    "staff_requests": "request_id bigint, received_at timestamp_ntz, actor_id bigint, "
+                      "method string, path string, body string",
+    "coach_clients": "coach_id bigint, client_id bigint",
+    "user_routines": "user_id bigint, routine_id bigint",
+    "recipes": "id bigint, name string, description string, image_url string",
 }
 
 # Flat per-set training history, written by the workout ingest.

@@ -25,6 +25,21 @@ ROUTES = [
     ("routine_purge", "DELETE", r"^/admin/routines/(\d+)$"),
 ]
 
+# Routes that only staff use; they come in a log of their own.
+STAFF_ROUTES = [
+    ("client_take", "POST", r"^/coach/assign-client/(\d+)$"),
+    ("routine_assign", "POST", r"^/users/(\d+)/routines/(\d+)$"),
+    ("routine_withdraw", "DELETE", r"^/users/(\d+)/routines/(\d+)$"),
+    ("recipe_create", "POST", r"^/create-recipe/$"),
+    ("recipe_edit", "PUT", r"^/recipes/(\d+)$"),
+    ("recipe_delete", "DELETE", r"^/recipes/(\d+)$"),
+    ("exercise_create", "POST", r"^/create-exercise/$"),
+    ("exercise_edit", "PUT", r"^/exercises/(\d+)$"),
+    ("exercise_delete", "DELETE", r"^/exercises/(\d+)$"),
+    ("plan_create", "POST", r"^/memberships$"),
+    ("plan_edit", "PUT", r"^/memberships/(\d+)$"),
+]
+
 ORDER = ["received_at", "request_id"]
 
 
@@ -33,18 +48,18 @@ def route_label(method: Column, path: Column) -> Column:
     return F.concat_ws(" ", method, F.regexp_replace(path, r"/\d+(?=/|$)", "/{id}"))
 
 
-def _route_kind() -> Column:
+def _route_kind(routes: list) -> Column:
     kind = None
-    for name, method, pattern in ROUTES:
+    for name, method, pattern in routes:
         cond = (F.col("method") == method) & F.col("path").rlike(pattern)
         kind = F.when(cond, F.lit(name)) if kind is None else kind.when(cond, F.lit(name))
     return kind.otherwise(F.lit(None))
 
 
-def _path_id(group: int) -> Column:
+def _path_id(group: int, routes: list) -> Column:
     """The ``group``-th id of the path, whichever route it is."""
     cases = None
-    for name, _, pattern in ROUTES:
+    for name, _, pattern in routes:
         if pattern.count("(") >= group:
             value = F.regexp_extract("path", pattern, group).try_cast("bigint")
             cases = (F.when(F.col("kind") == name, value) if cases is None
@@ -52,17 +67,17 @@ def _path_id(group: int) -> Column:
     return cases
 
 
-def requests(api_requests: DataFrame) -> DataFrame:
+def requests(log: DataFrame, routes: list = ROUTES) -> DataFrame:
     """One row per request (duplicates removed) with its route kind, label and path ids.
 
     ``kind`` is null for a method and path that match no route. ``target`` is the
-    first path id (a user or routine), ``target2`` the second (a plan).
+    first path id (such as a user or routine), ``target2`` the second (a plan or routine).
     """
-    return (api_requests.dropDuplicates(["request_id"])
-            .withColumn("kind", _route_kind())
+    return (log.dropDuplicates(["request_id"])
+            .withColumn("kind", _route_kind(routes))
             .withColumn("route", route_label(F.col("method"), F.col("path")))
-            .withColumn("target", _path_id(1))
-            .withColumn("target2", _path_id(2)))
+            .withColumn("target", _path_id(1, routes))
+            .withColumn("target2", _path_id(2, routes)))
 
 
 def of_kind(reqs: DataFrame, *kinds: str) -> DataFrame:

@@ -28,14 +28,27 @@ PATTERNS = [
     ("routine_delete", "DELETE", r"^/routines/(\d+)$"),
     ("routine_purge", "DELETE", r"^/admin/routines/(\d+)$"),
 ]
+STAFF_PATTERNS = [
+    ("client_take", "POST", r"^/coach/assign-client/(\d+)$"),
+    ("routine_assign", "POST", r"^/users/(\d+)/routines/(\d+)$"),
+    ("routine_withdraw", "DELETE", r"^/users/(\d+)/routines/(\d+)$"),
+    ("recipe_create", "POST", r"^/create-recipe/$"),
+    ("recipe_edit", "PUT", r"^/recipes/(\d+)$"),
+    ("recipe_delete", "DELETE", r"^/recipes/(\d+)$"),
+    ("exercise_create", "POST", r"^/create-exercise/$"),
+    ("exercise_edit", "PUT", r"^/exercises/(\d+)$"),
+    ("exercise_delete", "DELETE", r"^/exercises/(\d+)$"),
+    ("plan_create", "POST", r"^/memberships$"),
+    ("plan_edit", "PUT", r"^/memberships/(\d+)$"),
+]
 
 
 def load(root: str, name: str) -> list[dict]:
     return pq.read_table(f"{root}/{name}.parquet").to_pylist()
 
 
-def route_of(method, path):
-    for kind, m, pattern in PATTERNS:
+def route_of(method, path, patterns=PATTERNS):
+    for kind, m, pattern in patterns:
         hit = re.match(pattern, path or "")
         if m == method and hit:
             return kind, [int(g) for g in hit.groups()]
@@ -316,3 +329,181 @@ class Replay:
         self.sets = [s for s in self.sets if s["workout_exercise_id"] not in gone_we]
         return {"outcome": "ok", "routine_exercises_removed": removed, "workouts_removed": len(gone_w),
                 "workout_exercises_removed": len(gone_we), "sets_removed": n_sets}
+
+
+class StaffReplay(Replay):
+    """Both logs in one order, or staff's alone; a request's key is (log, request_id).
+
+    New rows take ids that no request can name: they count down from -1.
+    """
+
+    def __init__(self, root: str, logs=("api_requests", "staff_requests")):
+        super().__init__(root)
+        self.links = {(c["coach_id"], c["client_id"]) for c in load(root, "coach_clients")}
+        self.assigned = {(u["user_id"], u["routine_id"]) for u in load(root, "user_routines")}
+        self.catalogs = {"recipe": {r["id"]: dict(r) for r in load(root, "recipes")},
+                         "exercise": {r["id"]: dict(r) for r in load(root, "exercises")},
+                         "plan": self.memberships}
+        self.new_id = 0
+        seen, self.requests = set(), []
+        for log, r in sorted(((log, r) for log in logs for r in load(root, log)),
+                             key=lambda x: (x[1]["received_at"], x[0], x[1]["request_id"])):
+            if (log, r["request_id"]) not in seen:
+                seen.add((log, r["request_id"]))
+                self.requests.append((log, r))
+
+    def run(self, kinds=None) -> dict[tuple, dict]:
+        out = {}
+        for log, r in self.requests:
+            kind, ids = route_of(r["method"], r["path"], PATTERNS + STAFF_PATTERNS)
+            if kinds is None or kind in kinds:
+                out[log, r["request_id"]] = getattr(self, kind)(r, ids) if kind else {"outcome": "unknown_route"}
+        return out
+
+    def client_take(self, r, ids):
+        if self.role(r["actor_id"]) != 2:
+            return {"outcome": "denied"}
+        if ids[0] not in self.users:
+            return {"outcome": "unknown_user"}
+        if self.role(ids[0]) != 1:
+            return {"outcome": "not_a_client"}
+        if (r["actor_id"], ids[0]) in self.links:
+            return {"outcome": "link_exists"}
+        self.links.add((r["actor_id"], ids[0]))
+        return {"outcome": "ok"}
+
+    def routine_assign(self, r, ids):
+        if self.role(r["actor_id"]) != 2:
+            return {"outcome": "denied"}
+        if self.routines.get(ids[1], {}).get("coach_id") != r["actor_id"]:
+            return {"outcome": "not_owner"}
+        if tuple(ids) in self.assigned:
+            return {"outcome": "already_assigned"}
+        self.assigned.add(tuple(ids))
+        return {"outcome": "ok"}
+
+    def routine_withdraw(self, r, ids):
+        if self.role(r["actor_id"]) != 2:
+            return {"outcome": "denied"}
+        if (r["actor_id"], ids[0]) not in self.links:
+            return {"outcome": "not_responsible"}
+        if tuple(ids) not in self.assigned:
+            return {"outcome": "not_assigned"}
+        self.assigned.remove(tuple(ids))
+        return {"outcome": "ok"}
+
+    def _form_row(self, catalog, body):
+        """The fields a form sends, or None when its muscle group is no integer."""
+        fields = {"name": "name", "description": "description", "image_url": "image"}
+        row = {c: form(body, f) for c, f in fields.items()}
+        if catalog == "exercise":
+            group = form(body, "muscle_group_id")
+            if group and not re.match(r"^[+-]?\d+$", group):
+                return None
+            row["muscle_group_id"] = int(group) if group else None
+        return {c: v or None for c, v in row.items()} if catalog == "recipe" else {
+            c: v if v != "" else None for c, v in row.items()}
+
+    def _create(self, catalog, row):
+        self.new_id -= 1
+        self.catalogs[catalog][self.new_id] = {"id": self.new_id, **row}
+        return {"outcome": "ok", "name": row.get("name", row.get("membership_name"))}
+
+    def _staff(self, r, catalog):
+        return self.role(r["actor_id"]) in {"recipe": (2, 3), "exercise": (2,), "plan": (3,)}[catalog]
+
+    def _form_create(self, r, catalog):
+        if not self._staff(r, catalog):
+            return {"outcome": "denied"}
+        row = self._form_row(catalog, r["body"])
+        if row is None or None in row.values():
+            return {"outcome": "bad_body"}
+        return self._create(catalog, row)
+
+    def _form_edit(self, r, ids, catalog):
+        if not self._staff(r, catalog):
+            return {"outcome": "denied"}
+        row = self._form_row(catalog, r["body"])
+        if row is None:
+            return {"outcome": "bad_body"}
+        row = {c: v for c, v in row.items() if v is not None}
+        if not row:
+            return {"outcome": "empty_patch"}
+        if ids[0] not in self.catalogs[catalog]:
+            return {"outcome": "unknown_id"}
+        self.catalogs[catalog][ids[0]].update(row)
+        return {"outcome": "ok", "name": self.catalogs[catalog][ids[0]]["name"]}
+
+    def _delete(self, r, ids, catalog):
+        if not self._staff(r, catalog):
+            return {"outcome": "denied"}
+        if ids[0] not in self.catalogs[catalog]:
+            return {"outcome": "unknown_id"}
+        return {"outcome": "ok", "name": self.catalogs[catalog].pop(ids[0])["name"]}
+
+    def recipe_create(self, r, ids):
+        return self._form_create(r, "recipe")
+
+    def exercise_create(self, r, ids):
+        return self._form_create(r, "exercise")
+
+    def recipe_edit(self, r, ids):
+        return self._form_edit(r, ids, "recipe")
+
+    def exercise_edit(self, r, ids):
+        return self._form_edit(r, ids, "exercise")
+
+    def recipe_delete(self, r, ids):
+        return self._delete(r, ids, "recipe")
+
+    def exercise_delete(self, r, ids):
+        result = self._delete(r, ids, "exercise")
+        if result["outcome"] == "ok":
+            for routine, items in self.lists.items():
+                self.lists[routine] = [i for i in items if i["exercise_id"] != ids[0]]
+        return result
+
+    def _plan_row(self, body):
+        try:
+            doc = json.loads(body) if body is not None else None
+        except ValueError:
+            return None
+        if not isinstance(doc, dict) or not isinstance(doc.get("membership_name"), str) or not is_num(doc.get("price")) \
+                or not is_int(doc.get("days")) or not isinstance(doc.get("active"), bool):
+            return None
+        return {"membership_name": doc["membership_name"], "price": round2(doc["price"]), "days": doc["days"],
+                "active": doc["active"]}
+
+    def plan_create(self, r, ids):
+        if not self._staff(r, "plan"):
+            return {"outcome": "denied"}
+        row = self._plan_row(r["body"])
+        return self._create("plan", row) if row else {"outcome": "bad_body"}
+
+    def plan_edit(self, r, ids):
+        if not self._staff(r, "plan"):
+            return {"outcome": "denied"}
+        row = self._plan_row(r["body"])
+        if row is None:
+            return {"outcome": "bad_body"}
+        if ids[0] not in self.memberships:
+            return {"outcome": "unknown_id"}
+        self.memberships[ids[0]].update(row)
+        return {"outcome": "ok", "name": row["membership_name"]}
+
+    def demote(self, r, ids):
+        result = super().demote(r, ids)
+        if result["outcome"] == "ok":
+            self.links = {x for x in self.links if x[0] != ids[0]}
+        return result
+
+    def _forget_assignments(self, result, routine):
+        if result["outcome"] == "ok":
+            self.assigned = {x for x in self.assigned if x[1] != routine}
+        return result
+
+    def routine_delete(self, r, ids):
+        return self._forget_assignments(super().routine_delete(r, ids), ids[0])
+
+    def routine_purge(self, r, ids):
+        return self._forget_assignments(super().routine_purge(r, ids), ids[0])
