@@ -395,6 +395,12 @@ def catalog_log_apply(spark, root, out=None) -> DataFrame:
     return _written(apply_catalog(reqs, t, t.users), spark, "catalog", out)
 
 
+def full_log_apply(spark, root, out=None) -> DataFrame:
+    """Write every table as members' and staff's requests leave it; return each request's outcome."""
+    from ironledger.plans.request_log import apply_both_logs
+    return _written(apply_both_logs(Tables(spark, root), session_time_zone(spark)), spark, "both-logs", out)
+
+
 def register_users(spark, root, out=None) -> DataFrame:
     """Write the accounts that the accepted sign-ups open; return each sign-up's outcome."""
     from ironledger.plans.common import Applied

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ironledger.functions.ids import with_sequence_ids
-from ironledger.plans.common import Applied, order_key, quarantine, role_at
+from ironledger.functions.text import json_object
+from ironledger.plans.common import Applied, order_key, quarantine, role_at, settled
 from ironledger.sources.requests import ORDER, form_field, of_kind
 
 #: Roles that may change each catalog.
@@ -26,7 +27,7 @@ FIELDS = {"name": "string", "description": "string", "image_url": "string", "mus
 
 def _json_plan(body: Column) -> tuple[Column, dict[str, Column]]:
     """Whether a plan's JSON body holds its four fields with the right types, and their values."""
-    parsed = F.try_parse_json(body)
+    parsed = F.try_parse_json(json_object(body))
 
     def type_of(name: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
@@ -92,7 +93,8 @@ def last_known_id(tables, reqs: DataFrame) -> int:
                          .alias("id"))]
     held = [tables.get(t).select("id") for t in (*TABLES.values(), "routines")]
     held += [tables.get(t).select(F.col(c).alias("id")) for t, c in (
-        ("routine_exercises", "exercise_id"), ("routine_exercises", "routine_id"), ("user_routines", "routine_id"))]
+        ("routine_exercises", "exercise_id"), ("routine_exercises", "routine_id"), ("user_routines", "routine_id"),
+        ("workouts", "routine_id"), ("workout_exercises", "exercise_id"), ("paid_memberships", "membership_id"))]
     return reduce(DataFrame.unionByName, held + named).agg(F.max("id")).first()[0] or 0
 
 
@@ -107,7 +109,7 @@ def apply_catalog(reqs: DataFrame, tables, users: DataFrame, role_events: DataFr
 
     Deleted exercises leave the routines' lists; logged workouts keep pointing at them. New rows
     get ids above ``last_id``, by default above every id that the tables or the log mention.
-    ``appended`` has ``versions``: each catalog row's values over time, from ``since`` on until ``until``.
+    ``appended`` has ``catalog_versions``: each row's values over time, from ``since`` on until ``until``.
     """
     asked = _asked(reqs, users, role_events)
     stored = _stored(tables)
@@ -118,6 +120,7 @@ def apply_catalog(reqs: DataFrame, tables, users: DataFrame, role_events: DataFr
     c = asked.join(known.select(*key, F.col("name").alias("_stored_name"), "died", F.lit(True).alias("_known")), key, "left")
     there = F.coalesce(F.col("_known") & (F.col("died").isNull() | (order_key() <= F.col("died"))), F.lit(False))
     c = c.withColumn("outcome", F.coalesce("early", F.when((F.col("action") != "create") & ~there, "unknown_id"), F.lit("ok")))
+    c = settled(c)
     edit = (F.col("outcome") == "ok") & (F.col("action") == "edit")
     so_far = Window.partitionBy(key).orderBy(*ORDER)
     name = F.coalesce(F.last(F.when(edit, F.col("name")), ignorenulls=True).over(so_far), F.col("_stored_name"))
@@ -131,8 +134,8 @@ def apply_catalog(reqs: DataFrame, tables, users: DataFrame, role_events: DataFr
     edits = c.where(edit).select(*key, "died", order_key().alias("since"), *FIELDS)
     over = Window.partitionBy(key).orderBy(F.col("since").asc_nulls_first())
     versions = since.unionByName(edits)
-    versions = versions.select(*key, "died", "since", F.coalesce(F.lead("since").over(over), "died").alias("until"),
-                               *[F.last(f, ignorenulls=True).over(over).alias(f) for f in FIELDS])
+    versions = settled(versions.select(*key, "died", "since", F.coalesce(F.lead("since").over(over), "died").alias("until"),
+                               *[F.last(f, ignorenulls=True).over(over).alias(f) for f in FIELDS]))
     current = versions.where("until is null")
     start = last_known_id(tables, reqs) if last_id is None else last_id
     created = with_sequence_ids(c.where("outcome = 'ok' and action = 'create'").select("catalog", *ORDER, *FIELDS),
@@ -144,5 +147,5 @@ def apply_catalog(reqs: DataFrame, tables, users: DataFrame, role_events: DataFr
     gone = deleted.where("catalog = 'exercise'").select(F.col("id").alias("exercise_id"))
     new["routine_exercises"] = tables.routine_exercises.join(gone, "exercise_id", "left_anti") \
         .select(*tables.routine_exercises.columns)
-    return Applied(outcomes=outcomes, tables=new, appended={"versions": versions.drop("died")},
+    return Applied(outcomes=outcomes, tables=new, appended={"catalog_versions": versions},
                    quarantine=quarantine(reqs, outcomes))

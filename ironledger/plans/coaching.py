@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ironledger.plans.common import Applied, latest_before, order_key, quarantine, role_at
+from ironledger.plans.common import Applied, latest_before, order_key, quarantine, role_at, settled
 from ironledger.plans.routines import exists_at
 from ironledger.sources.requests import ORDER, of_kind
 
@@ -79,9 +79,9 @@ def apply_coaching(reqs: DataFrame, users: DataFrame, routines: DataFrame, coach
             routines = routines.withColumn(moment, F.lit(None).cast("struct<received_at:timestamp_ntz,request_id:bigint>"))
     taken = _take_ons(reqs, users, role_events)
     taken = _linked(taken, taken, coach_clients, demotions)
-    taken = taken.withColumn("outcome", F.when(~_is_coach(), "denied").when(F.col("client_role").isNull(), "unknown_user")
+    taken = settled(taken.withColumn("outcome", F.when(~_is_coach(), "denied").when(F.col("client_role").isNull(), "unknown_user")
                              .when(F.col("client_role") != 1, "not_a_client").when(F.col("linked"), "link_exists")
-                             .otherwise("ok"))
+                             .otherwise("ok")))
 
     asks = role_at(of_kind(reqs, "routine_assign", "routine_withdraw"), users, role_events).select(
         *ORDER, "kind", "actor_role", F.col("actor_id").alias("coach_id"), F.col("target").alias("client_id"),
@@ -100,10 +100,10 @@ def apply_coaching(reqs: DataFrame, users: DataFrame, routines: DataFrame, coach
     gone = F.coalesce(F.col("died") < order_key(), F.lit(False))
     asks = asks.withColumn("_asked", asked).withColumn(
         "_has", F.coalesce(F.last("_asked", ignorenulls=True).over(earlier), F.col("_stored"), F.lit(False)) & ~gone)
-    asks = asks.withColumn("outcome", F.when(~_is_coach(), "denied")
+    asks = settled(asks.withColumn("outcome", F.when(~_is_coach(), "denied")
                            .when(~F.col("_may"), F.when(assigns, "not_owner").otherwise("not_responsible"))
                            .when(assigns & F.col("_has"), "already_assigned")
-                           .when(~assigns & ~F.col("_has"), "not_assigned").otherwise("ok"))
+                           .when(~assigns & ~F.col("_has"), "not_assigned").otherwise("ok")))
 
     changed = (asks.where("outcome = 'ok'").groupBy(F.col("client_id").alias("user_id"), "routine_id")
                .agg(F.max_by(assigns, order_key()).alias("_on")))

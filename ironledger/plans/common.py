@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ironledger.session import checkpoint_dir
 from ironledger.sources.requests import ORDER
 
 
@@ -29,6 +30,16 @@ class Applied:
             df.unpersist()
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared checkpoint folder.
+
+    For what several outcomes and tables build on: their plans then begin here, and a lost
+    executor costs no recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def order_key(prefix: str = "") -> Column:
     """Arrival order of a request as one comparable value."""
     return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in ORDER])
@@ -45,6 +56,19 @@ def static_roles(users: DataFrame) -> DataFrame:
     return users.select(F.col("id").alias("user_id"), "role")
 
 
+def in_force(at: Column) -> Column:
+    """Whether a row's version, from ``since`` on and before ``until``, holds at ``at``; null means unbounded."""
+    return (F.col("since").isNull() | (F.col("since") < at)) & (F.col("until").isNull() | (at < F.col("until")))
+
+
+def versioned(df: DataFrame) -> DataFrame:
+    """``df`` with ``since`` and ``until``; rows that have neither hold at all times."""
+    for column in ("since", "until"):
+        if column not in df.columns:
+            df = df.withColumn(column, F.lit(None).cast("struct<received_at:timestamp_ntz,request_id:bigint>"))
+    return df
+
+
 def latest_before(probes: DataFrame, events: DataFrame, keys: list[str], name: str) -> DataFrame:
     """``probes`` with ``name``: the ``value`` of the latest of ``events`` on the same keys before each.
 

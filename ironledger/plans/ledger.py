@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ironledger.functions.ids import scalar, with_sequence_ids
-from ironledger.plans.common import Applied, quarantine
+from ironledger.functions.text import json_object
+from ironledger.plans.common import Applied, in_force, order_key, quarantine, versioned
 from ironledger.sources.requests import ORDER, of_kind
 
 EPOCH = "1970-01-01"
@@ -41,16 +42,18 @@ def _from_day_number(col):
 def ledger_requests(reqs: DataFrame, users: DataFrame, memberships: DataFrame) -> DataFrame:
     """Purchases and revocations with the checks that do not depend on the ledger.
 
-    ``_pre`` is ``denied``, ``bad_body`` or ``unknown_plan`` (first failing), or null.
+    ``_pre`` is ``denied``, ``bad_body`` or ``unknown_plan`` (first failing), or null. ``memberships``
+    may hold versions of a plan over time; a purchase gets the one in force.
     """
     r = of_kind(reqs, "purchase", "revoke").select(
         "request_id", *ORDER, "actor_id", "kind", "body", F.col("target").alias("user_id"),
         F.col("target2").alias("membership_id"), F.to_date("received_at").alias("day"))
     admins = users.where(F.col("role") == 3).select(F.col("id").alias("actor_id"), F.lit(True).alias("_admin"))
-    plans = memberships.where(F.col("active")).select(F.col("id").alias("membership_id"), "days")
-    method = F.from_json("body", "payment_method int")["payment_method"]
+    plans = versioned(memberships.where(F.col("active"))).select(F.col("id").alias("_plan"), "days", "since", "until")
+    method = F.from_json(json_object("body"), "payment_method int")["payment_method"]
     r = (r.join(admins, "actor_id", "left")
-         .join(plans, "membership_id", "left")
+         .join(plans, (F.col("membership_id") == F.col("_plan")) & in_force(order_key()), "left")
+         .drop("_plan", "since", "until")
          .withColumn("payment_method", F.when(F.col("kind") == "purchase", method)))
     pre = (F.when(F.col("actor_id").isNull() | F.col("_admin").isNull(), F.lit("denied"))
            .when((F.col("kind") == "purchase") & F.col("payment_method").isNull(), F.lit("bad_body"))

@@ -46,9 +46,11 @@ def write_applied(applied, out_root: str) -> DataFrame:
     """Write all that a log job did under ``out_root`` and return its outcomes, read back.
 
     Changed tables go to ``tables/``, new rows to ``appended/``, rejected requests to
-    ``quarantine``. Outcomes are written last, so a folder that has them is complete; a run
-    repeated after a stop replaces what it had written and applies nothing twice.
+    ``quarantine``. Outcomes are emptied first and written last, so a folder that has them is
+    complete; a run repeated after a stop replaces what it had written and applies nothing twice.
     """
+    spark, schema = applied.outcomes.sparkSession, applied.outcomes.schema
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out_root}/outcomes")
     parts = {f"tables/{n}": df for n, df in applied.tables.items()}
     parts |= {f"appended/{n}": df for n, df in applied.appended.items()}
     if applied.quarantine is not None:
@@ -57,7 +59,7 @@ def write_applied(applied, out_root: str) -> DataFrame:
     for name, df in parts.items():
         df.write.mode("overwrite").parquet(f"{out_root}/{name}")
     applied.release()
-    return applied.outcomes.sparkSession.read.schema(applied.outcomes.schema).parquet(f"{out_root}/outcomes")
+    return spark.read.schema(schema).parquet(f"{out_root}/outcomes")
 
 
 def json_documents(df: DataFrame, key: str = "id") -> DataFrame:

@@ -334,7 +334,7 @@ class Replay:
 class StaffReplay(Replay):
     """Both logs in one order, or staff's alone; a request's key is (log, request_id).
 
-    New rows take ids that no request can name: they count down from -1.
+    New rows take ids that no request can name: catalog rows count down from -1.
     """
 
     def __init__(self, root: str, logs=("api_requests", "staff_requests")):
@@ -345,6 +345,7 @@ class StaffReplay(Replay):
                          "exercise": {r["id"]: dict(r) for r in load(root, "exercises")},
                          "plan": self.memberships}
         self.new_id = 0
+        self.ids["routines"] = 10 ** 15
         seen, self.requests = set(), []
         for log, r in sorted(((log, r) for log in logs for r in load(root, log)),
                              key=lambda x: (x[1]["received_at"], x[0], x[1]["request_id"])):

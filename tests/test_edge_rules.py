@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ironledger import jobs
 from ironledger.functions import periods
+from ironledger.functions.text import json_object
 from ironledger.operators.billing import active_members_daily
 from ironledger.plans.access import authorize_changes
 from ironledger.plans.routines import routine_bodies
@@ -65,3 +66,20 @@ def test_rerun_of_a_written_job_applies_nothing_twice(spark, tmp_path):
     tables = {p.name: spark.read.parquet(str(p)).count() for p in (tmp_path / "ledger" / "tables").iterdir()}
     assert tables and jobs.membership_ledger(spark, root, out).count() == outcomes
     assert tables == {n: spark.read.parquet(f"{out}/tables/{n}").count() for n in tables}
+
+
+def test_text_after_a_json_object_makes_the_body_bad(spark):
+    bodies = ['{"a": "]},"}', ' {"a":1} \n', '{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1}]', '{"a":1}}', '{"a":1},{"b":2}',
+              '{"a":', "[1]", '"{}"', "", None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "id int, body string")
+    whole = [r["id"] for r in rows.where(json_object("body").isNotNull()).orderBy("id").collect()]
+    assert whole == [0, 1]
+
+
+def test_text_inside_a_nested_object_is_no_bad_number(spark):
+    # Made-up posts: an extra object may use the name of a number field for text.
+    post = ('{"workout": {"user_id": 1, "routine_id": 2, "date": "2026-12-01", "duration": 3}, "workout_exercises": '
+            '[{"exercise_id": 1, "sets": 1, "position": %s, "sets_data": [], "meta": {"position": "front"}}]}')
+    rows = [(1, 1, post % 2), (2, 1, post % '"2"'), (3, 1, post % 2 + " more")]
+    checked = checked_posts(spark.createDataFrame(rows, "request_id bigint, actor_id bigint, body string"), "UTC")
+    assert {r["request_id"]: r["reason"] for r in checked.collect()} == {1: None, 2: "bad_value", 3: "bad_json"}

@@ -60,3 +60,33 @@ def test_catalogs_match_replay(spark, scale, tmp_path):
     entries = spark.read.parquet(f"{tmp_path}/out/tables/routine_exercises")
     kept = [{**i, "routine_id": r} for r, items in replay.lists.items() for i in items]
     assert rows_of(entries, entries.columns) == plain_rows(kept, entries.columns)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_both_logs_match_replay(spark, scale, tmp_path):
+    root, out = data_root(scale), f"{tmp_path}/out"
+    replay = StaffReplay(root)
+    want = {key: r["outcome"] for key, r in replay.run().items()}
+    got = jobs.full_log_apply(spark, root, out=out)
+    assert {(r["log"], r["request_id"]): r["outcome"] for r in got.collect()} == want
+    assert spark.read.parquet(f"{out}/quarantine").count() == sum(o != "ok" for o in want.values())
+
+    def table(name):
+        return spark.read.parquet(f"{out}/tables/{name}")
+
+    same_catalogs(spark, f"{out}/tables", replay)
+    assert {tuple(r) for r in table("coach_clients").collect()} == replay.links
+    assert {tuple(r) for r in table("user_routines").collect()} == replay.assigned
+    # Ids of new routines differ from the replay's; their contents must not.
+    for name, columns, rows in [
+        ("users", ["id", "name", "bio", "role", "workouts"], replay.users.values()),
+        ("routines", ["name", "description", "coach_id"], replay.routines.values()),
+        ("workouts", ["id", "user_id", "routine_id", "name", "description", "date", "time"], replay.workouts.values()),
+        ("workout_exercises", ["id", "workout_id", "exercise_id"], replay.workout_exercises.values()),
+        ("workout_exercise_sets", ["workout_exercise_id", "set_number", "weight", "reps"], replay.sets),
+        ("paid_memberships", ["id", "user_id", "membership_id", "date", "expiry_date"], replay.payments.values()),
+    ]:
+        assert rows_of(table(name), columns) == plain_rows(rows, columns), name
+    lists = [i for items in replay.lists.values() for i in items]
+    columns = ["exercise_id", "sets", "position"]
+    assert rows_of(table("routine_exercises"), columns) == plain_rows(lists, columns)
