@@ -126,7 +126,7 @@ def licences(docs: DataFrame, known: dict = SENTENCES, rules: list = RULES) -> D
     ``licences`` are those of which all sentences follow each other, by rule order; known
     sentences that complete no rule give an empty list. A line break within a sentence
     counts as a space; sentences on lines of their own need no closing mark. Null and empty
-    texts, and texts without such a sentence, give no row.
+    texts, and texts without such a sentence, give no row; nor does an empty table. Repeated rows count once.
     """
     table = docs.sparkSession.createDataFrame(
         [(i, s) for i, group in known.items() for s in group], "sentence_id string, sentence string")
@@ -136,8 +136,9 @@ def licences(docs: DataFrame, known: dict = SENTENCES, rules: list = RULES) -> D
     parts = F.flatten(F.transform(whole, lambda p: F.when(F.size(p["lines"]) > 1, F.concat(F.array(p["s"]), p["lines"]))
                                   .otherwise(F.array(p["s"]))))
     found = (docs.select("doc_id", F.posexplode(parts).alias("at", "sentence"))
-             .select("doc_id", "at", normalised(F.col("sentence")).alias("sentence")).join(table, "sentence")
-             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "sentence_id"))).alias("_found"))
+             .select("doc_id", "at", normalised(F.col("sentence")).alias("sentence"))
+             .join(F.broadcast(table), "sentence")  # as many rows as there are known sentences
+             .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("at", "sentence_id"))).alias("_found"))
              .select("doc_id", F.col("_found.sentence_id").alias("sentence_ids")))
     left = F.concat(F.lit("|"), F.array_join("sentence_ids", "||"), F.lit("|"))
     steps = F.array(*[F.struct(F.lit("".join(f"|{s}|" for s in sequence)).alias("pattern"), F.lit(name).alias("name"))

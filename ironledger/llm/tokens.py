@@ -26,8 +26,8 @@ class Encoder:
       encoded whole, because such a run forms tokens of its own;
     * vocabularies that drop white space are cut at every space.
 
-    Any other vocabulary gets whole texts. Strings of special tokens that occur in a text
-    are ordinary text.
+    Any other vocabulary gets whole texts, and so does a text that holds the string of an added
+    token, such as an end mark: it becomes that token, as in a plain call of the library.
     """
 
     def __init__(self, definition: str):
@@ -35,9 +35,10 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
-        first = json.loads(definition).get("pre_tokenizer") or {}
+        parts = json.loads(definition)
+        self.added = [t["content"] for t in parts.get("added_tokens") or []]
+        first = parts.get("pre_tokenizer") or {}
         steps = first.get("pretokenizers", [first])
         self.keeps_space = (first.get("type") == "ByteLevel" and first.get("use_regex")
                             and not first.get("add_prefix_space"))
@@ -52,7 +53,12 @@ class Encoder:
             self.drops_space = "0</w>" in vocabulary
             self.opens[vocabulary.get("0</w>", 0)] = True
 
+    def _has_added(self, text: str) -> bool:
+        return any(t in text for t in self.added)
+
     def _pieces(self, text: str) -> list[str]:
+        if self._has_added(text):
+            return [text]
         if self.drops_space:
             return text.replace("\n", " ").split(" ")
         if self.keeps_space and not _INSIDE_RUN.search(text):
@@ -67,9 +73,11 @@ class Encoder:
         dropped, a ``0`` put before the piece: a digit is always a token of its own there.
         """
         if self.keeps_space:
-            joint = [p for p in pieces if p[:1] == " " and p[1:] and not p[1].isspace() and not p[-1].isspace()]
+            # A text encoded whole may look like a word with its space: only pieces without further space are joined.
+            joint = [p for p in pieces if p[:1] == " " and len(p[1:].split()) == 1 and p[1:] == p[1:].strip()]
         else:
-            joint = [p for p in pieces if p and "0" not in p] if self.drops_space else []
+            joint = [p for p in pieces if p and "0" not in p and not p.isspace()] if self.drops_space else []
+        joint = [p for p in joint if not self._has_added(p)]
         rest = list(set(pieces).difference(joint))
         found = self.library.encode_batch_fast(rest, add_special_tokens=False) if rest else []
         out = {p: np.array(e.ids, self.dtype).tobytes() for p, e in zip(rest, found, strict=True)}
