@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ironledger.functions import periods as P
 from ironledger.functions.series import aligned_arrays
 from ironledger.operators.billing import current_membership
-from ironledger.operators.facts import VOLUME, exercise_totals
+from ironledger.operators.facts import VOLUME
+from ironledger.operators.training import workout_exercise_facts
 
 
 def member_dashboard(users, workouts, workout_exercises, sets, user_weight, paid_memberships, as_of) -> DataFrame:
@@ -22,8 +23,7 @@ def member_dashboard(users, workouts, workout_exercises, sets, user_weight, paid
     week = (workouts.where(P.ts_in_days(F.col("date"), first, last))
             .select(F.col("id").alias("workout_id"), "user_id",
                     P.day_index(F.to_date("date"), first).alias("bucket")))
-    we = workout_exercises.select(F.col("id").alias("workout_exercise_id"), "workout_id")
-    volume = (we.join(week, "workout_id").join(exercise_totals(sets), "workout_exercise_id")
+    volume = (workout_exercise_facts(week, workout_exercises, sets, keep_without_sets=False)
               .groupBy("user_id", "bucket").agg(F.coalesce(F.sum("volume"), F.lit(0)).cast(VOLUME).alias("v")))
     volumes = aligned_arrays(volume, ["user_id"], "bucket", {"volumes": F.col("v")}, days,
                              {"volumes": F.lit(0).cast(VOLUME)})
@@ -61,9 +61,8 @@ def coach_dashboard(users, routines, workouts, workout_exercises, sets, as_of) -
     window = (workouts.where(P.ts_in_days(F.col("date"), first, last))
               .select(F.col("id").alias("workout_id"), "user_id", "routine_id")
               .join(owned, "routine_id"))
-    we = workout_exercises.select(F.col("id").alias("workout_exercise_id"), "workout_id")
-    volume = (we.join(window.select("workout_id", "coach_id"), "workout_id")
-              .join(exercise_totals(sets), "workout_exercise_id")
+    volume = (workout_exercise_facts(window.select("workout_id", "coach_id"), workout_exercises, sets,
+                                     keep_without_sets=False)
               .groupBy("coach_id").agg(F.sum("volume").alias("volume")))
     trained = window.groupBy("coach_id").agg(F.count(F.lit(1)).alias("workouts"),
                                              F.count_distinct("user_id").alias("trainees"))

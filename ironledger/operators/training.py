@@ -26,7 +26,7 @@ def zero_count():
     return F.lit(0).cast("bigint")
 
 
-def _workout_exercise_facts(workouts: DataFrame, workout_exercises: DataFrame, sets: DataFrame,
+def workout_exercise_facts(workouts: DataFrame, workout_exercises: DataFrame, sets: DataFrame,
                             keep_without_sets: bool) -> DataFrame:
     """Workout exercises of the given workouts with their set totals.
 
@@ -58,7 +58,7 @@ def _monthly_workouts(workouts: DataFrame, as_of, partial_first: bool):
 
 def _user_volume_series(users: DataFrame, bucketed: DataFrame, workout_exercises: DataFrame,
                         sets: DataFrame, buckets: list, bucket_col: str) -> DataFrame:
-    facts = _workout_exercise_facts(bucketed, workout_exercises, sets, keep_without_sets=False)
+    facts = workout_exercise_facts(bucketed, workout_exercises, sets, keep_without_sets=False)
     sums = facts.groupBy("user_id", "bucket").agg(F.sum("volume").alias("total_volume"))
     grid = explode_buckets(users.select(F.col("id").alias("user_id")),
                            list(range(len(buckets))), "bucket")
@@ -91,7 +91,7 @@ def volume_monthly(users: DataFrame, workouts: DataFrame, workout_exercises: Dat
 def _muscle_series(bucketed: DataFrame, workout_exercises: DataFrame, sets: DataFrame,
                    exercises: DataFrame, muscle_groups: DataFrame, length: int, measure: str) -> DataFrame:
     keep_without_sets = measure == "volume"
-    facts = _workout_exercise_facts(bucketed, workout_exercises, sets, keep_without_sets)
+    facts = workout_exercise_facts(bucketed, workout_exercises, sets, keep_without_sets)
     facts = facts.join(known_group_exercises(exercises, muscle_groups), "exercise_id")
     keys = ["user_id", "muscle_group_id", "group_name"]
     if measure == "volume":
@@ -148,7 +148,7 @@ def muscle_reps_today(workouts, workout_exercises, sets, exercises, as_of, group
     day = P.as_date(as_of)
     w = (workouts.where(P.ts_in_days(F.col("date"), day, day))
          .select(F.col("id").alias("workout_id"), "user_id", F.lit(0).alias("bucket")))
-    facts = _workout_exercise_facts(w, workout_exercises, sets, keep_without_sets=False)
+    facts = workout_exercise_facts(w, workout_exercises, sets, keep_without_sets=False)
     grouped = exercises.where(F.col("muscle_group_id") == F.lit(group)).select(F.col("id").alias("exercise_id"))
     return (facts.join(grouped, "exercise_id", "left_semi")
             .groupBy("user_id").agg(F.sum("reps").cast("bigint").alias("total_reps")))
@@ -185,9 +185,7 @@ def last_workouts_volume(workouts, workout_exercises, sets, n: int = 7) -> DataF
     No date bound, so future-dated workouts count. A workout without sets has 0.
     """
     latest = _last_workout_facts(workouts, workout_exercises, sets, n)
-    we = workout_exercises.select(F.col("id").alias("workout_exercise_id"), "workout_id")
-    per_workout = (we.join(latest.select("workout_id"), "workout_id", "left_semi")
-                   .join(exercise_totals(sets), "workout_exercise_id")
+    per_workout = (workout_exercise_facts(latest.select("workout_id"), workout_exercises, sets, keep_without_sets=False)
                    .groupBy("workout_id").agg(F.sum("volume").alias("volume")))
     return (latest.join(per_workout, "workout_id", "left")
             .select("user_id", F.col("rank").cast("int").alias("rank"), "workout_id", "date",
@@ -198,9 +196,7 @@ def _last_workouts_by_group(workouts, workout_exercises, sets, exercises, muscle
                             measure: str) -> DataFrame:
     latest = _last_workout_facts(workouts, workout_exercises, sets, n) \
         .select("workout_id", "user_id", F.to_date("date").alias("day"))
-    we = workout_exercises.select(F.col("id").alias("workout_exercise_id"), "workout_id", "exercise_id")
-    facts = (we.join(latest, "workout_id")
-             .join(exercise_totals(sets), "workout_exercise_id")
+    facts = (workout_exercise_facts(latest, workout_exercises, sets, keep_without_sets=False)
              .join(known_group_exercises(exercises, muscle_groups), "exercise_id"))
     value = (F.coalesce(F.sum("volume"), zero_volume()).cast(VOLUME) if measure == "volume"
              else F.sum("set_rows").cast("bigint"))
@@ -232,6 +228,18 @@ def last_workouts_muscle_sets(workouts, workout_exercises, sets, exercises, musc
 
 
 def workout_history(workouts: DataFrame) -> DataFrame:
-    """Each member's workouts with their 1-based place, newest first (date, then id)."""
-    w = Window.partitionBy("user_id").orderBy(F.col("date").desc(), F.col("id").desc())
-    return workouts.select("user_id", F.row_number().over(w).cast("int").alias("rank"), "id", "name", "date")
+    """Each member's workouts with their 1-based place, newest first (date, then id).
+
+    Workouts are ranked within their month, then moved down by the member's workouts of later
+    months. Only counts are gathered per member, so an account with a large share of all
+    workouts is ranked by as many tasks as it has months.
+    """
+    month = ["user_id", "month"]
+    rows = workouts.select("user_id", F.date_trunc("month", "date").alias("month"), "id", "name", "date")
+    later = (Window.partitionBy("user_id").orderBy(F.col("month").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    counts = rows.groupBy(month).agg(F.count(F.lit(1)).alias("n"))
+    before = counts.select(*month, F.coalesce(F.sum("n").over(later), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy(month).orderBy(F.col("date").desc(), F.col("id").desc()))
+    return (rows.withColumn("place", place).join(before, month)
+            .select("user_id", (F.col("place") + F.col("before")).cast("int").alias("rank"), "id", "name", "date"))
