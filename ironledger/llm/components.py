@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ironledger.llm.storage import stored
+from ironledger.llm.storage import dropped, stored
 
 
 def _to_smallest(pairs: DataFrame, keep) -> DataFrame:
@@ -32,11 +32,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = (_to_smallest(both, F.col("other") > F.col("node"))
                  .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct())
         down = large.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-        links = stored(_to_smallest(down, F.lit(True))
+        shorter = stored(_to_smallest(down, F.lit(True))
                        .select(F.explode(F.array(F.struct("node", F.col("least").alias("other")),
                                                  F.struct(F.col("other").alias("node"),
                                                           F.col("least").alias("other")))).alias("e"))
                        .select("e.*").where("node != other").distinct())
+        dropped(links)
+        links = shorter
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if state == before:
             break

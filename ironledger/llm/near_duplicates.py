@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ironledger.llm import words
 from ironledger.llm.components import connected_components
-from ironledger.llm.storage import stored
+from ironledger.llm.storage import dropped, stored
 
 COORDINATES, MATCHES = 64, 40
 POSTED = COORDINATES - MATCHES + 1
@@ -136,11 +136,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     shared = stored(postings.join(postings.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key"))
     weights = shared.groupBy("id").agg(F.sum("n").alias("weight"))
     pairs = stored(_alike(_hub_pairs(shared.join(weights, "id"), "weight"), classes))
+    dropped(shared)
     links = groups = None
     while True:
         involved = pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct()
         texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string")).join(involved, "id")
         compared = stored(_compare(pairs, texts.dropDuplicates(["id"]), percent))
+        dropped(pairs)
         found = compared.where("linked").select(F.col("id").alias("a"), F.col("hub").alias("b"))
         if groups is not None:
             a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")

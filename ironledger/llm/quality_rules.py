@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The measures that are judged, and the least distance from the quartile that counts as far.
-MEASURES = {"word_length": 3.0, "symbol_share": 0.05, "dup_line_share": 0.3, "repeat_share": 0.3}
+MEASURES = {"word_length": 0.5, "symbol_share": 0.05, "dup_line_share": 0.3, "repeat_share": 0.3}
 REACH = 6.0  # how many times the distance between the quartiles is far
-MIN_GROUP = 100  # smaller groups are judged by all texts of their language
+LEAN = 20  # a group of so many texts counts as much as all texts of its language
 
 
 _SPACE = r" \t-\r"
@@ -61,8 +61,10 @@ def judge(measured: DataFrame) -> DataFrame:
 
     ``base_failed``: under 50 words, or over half of them repeated. Others are kept unless a
     measure is further from its group's quartile than ``REACH`` times the distance between
-    the quartiles (and than the least distance in ``MEASURES``). Null languages and sources
-    are groups like any other.
+    the quartiles. The least distances in ``MEASURES`` only keep texts apart from outliers where
+    most have the same value, so that the quartiles are equal. The smaller a group, the more its quartiles
+    lean towards those of its language. Null languages and sources are groups like any other; an
+    empty table gives no rows.
     """
     words = F.greatest(F.col("n_words"), F.lit(1))
     measured = (measured
@@ -78,8 +80,9 @@ def judge(measured: DataFrame) -> DataFrame:
     limits = groups.alias("g").join(languages.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
     fences = []
     for m, least in MEASURES.items():
-        sketch = F.when(F.col("_n") >= MIN_GROUP, F.col(m)).otherwise(F.col(f"_all_{m}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        own = F.col("_n") / (F.col("_n") + LEAN)
+        low, high = (own * F.kll_sketch_get_quantile_double(F.col(m), F.lit(q))
+                     + (1 - own) * F.kll_sketch_get_quantile_double(F.col(f"_all_{m}"), F.lit(q)) for q in (0.25, 0.75))
         reach = F.greatest(F.lit(least), REACH * (high - low))
         fences += [(low - reach).alias(f"_low_{m}"), (high + reach).alias(f"_high_{m}")]
     limits = limits.select(F.col("g.lang").alias("_lang"), F.col("g.source").alias("_source"), *fences)
