@@ -185,7 +185,10 @@ def last_workouts_volume(workouts, workout_exercises, sets, n: int = 7) -> DataF
     No date bound, so future-dated workouts count. A workout without sets has 0.
     """
     latest = _last_workout_facts(workouts, workout_exercises, sets, n)
-    per_workout = (workout_exercise_facts(latest.select("workout_id"), workout_exercises, sets, keep_without_sets=False)
+    # The latest workouts are most of all workouts: summing all sets first moves fewer rows than filtering them.
+    we = workout_exercises.select(F.col("id").alias("workout_exercise_id"), "workout_id")
+    per_workout = (we.join(latest.select("workout_id"), "workout_id", "left_semi")
+                   .join(exercise_totals(sets), "workout_exercise_id")
                    .groupBy("workout_id").agg(F.sum("volume").alias("volume")))
     return (latest.join(per_workout, "workout_id", "left")
             .select("user_id", F.col("rank").cast("int").alias("rank"), "workout_id", "date",
@@ -196,7 +199,9 @@ def _last_workouts_by_group(workouts, workout_exercises, sets, exercises, muscle
                             measure: str) -> DataFrame:
     latest = _last_workout_facts(workouts, workout_exercises, sets, n) \
         .select("workout_id", "user_id", F.to_date("date").alias("day"))
-    facts = (workout_exercise_facts(latest, workout_exercises, sets, keep_without_sets=False)
+    we = workout_exercises.select(F.col("id").alias("workout_exercise_id"), "workout_id", "exercise_id")
+    facts = (we.join(latest, "workout_id")
+             .join(exercise_totals(sets), "workout_exercise_id")
              .join(known_group_exercises(exercises, muscle_groups), "exercise_id"))
     value = (F.coalesce(F.sum("volume"), zero_volume()).cast(VOLUME) if measure == "volume"
              else F.sum("set_rows").cast("bigint"))
