@@ -76,11 +76,12 @@ def _lists(values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
 
 
-def _hub_pairs(postings: DataFrame, weight: str) -> DataFrame:
-    """``id, hub`` for each text that shares a posting ``(key, id)``; the hub has the largest ``weight``."""
-    hubs = (postings.groupBy("key").agg(F.max(F.struct(weight, -F.col("id"))).alias("top"), F.count(F.lit(1)).alias("n"))
-            .where("n > 1").select("key", (-F.col("top")["col2"]).alias("hub")))
-    return postings.join(hubs, "key").where("id != hub").select("id", "hub").distinct()
+def _hub_pairs(postings: DataFrame, weight: str, component: str = "id") -> DataFrame:
+    """``id, hub`` for each text under a ``key`` of several components; the hub has the largest ``weight``."""
+    hubs = (postings.groupBy("key").agg(F.max(F.struct(weight, -F.col("id"))).alias("top"),
+                                        F.min(component).alias("low"), F.max(component).alias("high"))
+            .where("low != high").select("key", (-F.col("top")["col2"]).alias("hub")))
+    return postings.select("key", "id").join(hubs, "key").where("id != hub").select("id", "hub").distinct()
 
 
 def _alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -92,31 +93,46 @@ def _alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(own, "id").join(hubs, "hub").where(equal >= MATCHES).select("id", "hub")
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """``id, hub, linked, apart`` for each pair, on full sets; ``apart`` are the shingles only one has."""
+def _compare(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """``id, hub, linked, n_apart, apart`` for each pair, on full sets.
+
+    ``n_apart`` counts the shingles that only one of both has; ``apart`` lists the first of them in
+    hash order. A text similar to ``id`` differs from it in at most ``(100 - percent) / percent`` of
+    its shingles, so that if both differ from the hub in a common shingle, then in one of that many
+    first ones and the next.
+    """
     def compare(batches):
         for batch in batches:
-            other = words.split(batch.column("hub_text"))
             hubs = {}
-            for part in other:
+            for part in words.split(batch.column("hub_text")):
                 hubs.update({part.first_row + i: part.hashes[a:b]
                              for i, (a, b) in enumerate(zip(part.bounds, part.bounds[1:], strict=False))})
-            linked, apart = [], []
+            linked, sizes, apart = [], [], []
             for part in words.split(batch.column("text")):
                 for i, (a, b) in enumerate(zip(part.bounds, part.bounds[1:], strict=False)):
                     own, hub = words.shingle_set(part.hashes[a:b]), words.shingle_set(hubs[part.first_row + i])
                     one = np.setxor1d(own, hub, assume_unique=True)
                     both = (len(own) + len(hub) - len(one)) // 2
                     linked.append(100 * both >= percent * (len(own) + len(hub) - both))
-                    apart.append(one.view(np.int64))
+                    sizes.append(len(one))
+                    apart.append(one[:(100 - percent) * len(own) // percent + 1].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("hub"), pa.array(linked, pa.bool_()),
-                 pa.array(apart, pa.list_(pa.int64()))], ["id", "hub", "linked", "apart"])
+                [batch.column("id"), batch.column("hub"), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int64()),
+                 pa.array(apart, pa.list_(pa.int64()))], ["id", "hub", "linked", "n_apart", "apart"])
 
+    involved = pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct()
+    texts = (docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string"))
+             .join(involved, "id").dropDuplicates(["id"]))
     return (pairs.join(texts, "id")
             .join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub")
             .select("id", "hub", "text", "hub_text")
-            .mapInArrow(compare, "id long, hub long, linked boolean, apart array<long>"))
+            .mapInArrow(compare, "id long, hub long, linked boolean, n_apart long, apart array<long>"))
+
+
+def _with_component(table: DataFrame, groups: DataFrame, node: str) -> DataFrame:
+    """``table`` with ``of_<node>``, the component of its column ``node``; a text without links is its own."""
+    found = groups.select(F.col("node").alias(node), F.col("component").alias(f"of_{node}"))
+    return table.join(found, node, "left").withColumn(f"of_{node}", F.coalesce(f"of_{node}", node))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -137,30 +153,28 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     weights = shared.groupBy("id").agg(F.sum("n").alias("weight"))
     pairs = stored(_alike(_hub_pairs(shared.join(weights, "id"), "weight"), classes))
     dropped(shared)
+    seen = pairs
     links = groups = None
     while True:
-        involved = pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct()
-        texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string")).join(involved, "id")
-        compared = stored(_compare(pairs, texts.dropDuplicates(["id"]), percent))
-        dropped(pairs)
-        found = compared.where("linked").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+        between = pairs
         if groups is not None:
-            a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
-            found = stored(found.join(a, "a", "left").join(b, "b", "left")
-                           .where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b"))
-            if found.isEmpty():
-                break
+            between = _with_component(_with_component(pairs, groups, "id"), groups, "hub").where("of_id != of_hub")
+        found = stored(_compare(between.select("id", "hub"), docs, percent).where("linked")
+                       .select(F.col("id").alias("a"), F.col("hub").alias("b")))
+        if groups is not None and found.isEmpty():
+            break
         links = found if links is None else links.unionByName(found)
         groups = stored(connected_components(links))
-        # Shingles in which several texts differ from their common hub, unless all are connected already.
-        rest = (compared.select("id", "hub", F.size("apart").alias("n_apart"), F.explode("apart").alias("shingle"))
-                .select("id", (-F.col("n_apart")).alias("weight"), F.xxhash64("hub", "shingle").alias("key"))
-                .join(groups.withColumnRenamed("node", "id"), "id", "left")
-                .withColumn("component", F.coalesce("component", "id")))
-        split = (rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low != high").select("key"))
-        pairs = stored(_alike(_hub_pairs(rest.join(split, "key"), "weight"), classes)
-                       .join(compared.select("id", "hub"), ["id", "hub"], "left_anti"))
+        # Texts of several components around one hub may still be similar to each other.
+        around = _with_component(pairs, groups, "id")
+        mixed = around.groupBy("hub").agg(F.min("of_id").alias("low"), F.max("of_id").alias("high")).where("low != high")
+        apart = stored(_compare(pairs.join(mixed, "hub", "left_semi"), docs, percent))
+        rest = (_with_component(apart, groups, "id")
+                .select("id", "hub", "of_id", (-F.col("n_apart")).alias("weight"), F.explode("apart").alias("shingle"))
+                .select("id", "of_id", "weight", F.xxhash64("hub", "shingle").alias("key")))
+        pairs = stored(_alike(_hub_pairs(rest, "weight", "of_id"), classes).join(seen, ["id", "hub"], "left_anti"))
+        dropped(apart)
+        seen = seen.unionByName(pairs)
     member = (signed.join(classes.select("set_key", "id"), "set_key", "left")
               .join(groups.withColumnRenamed("node", "id"), "id", "left"))
     return member.select("doc_id", "n_shingles",
