@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ironledger.llm import words
@@ -72,6 +72,21 @@ def tile(doc_at: np.ndarray, item_at: np.ndarray, size: int) -> list[tuple[int,
     return tiles
 
 
+def _candidates(hits: DataFrame, items: DataFrame, size: int, coverage: float) -> DataFrame:
+    """``doc_id, item_id`` of all that can be leaks, without pairs that only share common phrases.
+
+    Tiles that cover enough of an item begin at a known least number of its windows. One fewer
+    of its windows, those most common in the documents, can therefore be left out here.
+    """
+    used = hits.groupBy("window").agg(F.count(F.lit(1)).alias("n"))
+    item = Window.partitionBy("item_id")
+    rare = (items.join(used, "window", "left")
+            .withColumn("needed", F.ceil(coverage * F.min("n_words").over(item) / size))
+            .withColumn("place", F.row_number().over(item.orderBy(F.desc_nulls_last("n"), "at", "window")))
+            .where("place >= needed and n is not null"))
+    return hits.select("doc_id", "window").join(rare.select("item_id", "window"), "window").select("doc_id", "item_id").distinct()
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, size: int = words.SHINGLE, coverage: float = 0.5) -> DataFrame:
     """``doc_id, item_id, covered_words, item_words, coverage, n_tiles`` of each leaked item.
 
@@ -100,8 +115,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, size: int = words.SHINGLE, cove
             .toArrow())
     bitmap = np.zeros(1 << (FILTER_BITS - 5), "<u4")
     bitmap[bits["word"].to_numpy()] = bits["bits"].to_numpy().astype("<u4")
-    hits = _windows(docs, "doc_id", size, bitmap.tobytes()).drop("n_words").withColumnRenamed("at", "doc_at")
-    pairs = (hits.join(items, "window")
+    hits = stored(_windows(docs, "doc_id", size, bitmap.tobytes()).drop("n_words").withColumnRenamed("at", "doc_at"))
+    pairs = (_candidates(hits, items, size, coverage).join(items, "item_id").join(hits, ["doc_id", "window"])
              .groupBy("doc_id", "item_id")
              .agg(F.collect_set(F.struct(F.col("doc_at").alias("d"), F.col("at").alias("i"))).alias("pairs"),
                   F.max("n_words").alias("item_words"))
