@@ -19,7 +19,8 @@ from ironledger.llm import words
 
 STEMS = (4, 5, 6)  # leading bytes of a word that are terms of their own
 SAMPLE = 12_000  # labelled rows the model is fitted on at most
-TERMS = 8_192  # terms the model holds at most
+TERMS = 8_192  # terms that tell the labels apart alone, at most
+PAIRED = 2_048  # most frequent terms that are tried in pairs
 FACTORS = 4
 
 
@@ -65,11 +66,37 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.raw(pairs // len(self.terms), pairs % len(self.terms), n)[0], -30, 30)))
 
 
+def paired_terms(row: np.ndarray, at: np.ndarray, label: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Those of the ``frequent`` terms that tell the labels apart only together with another one.
+
+    Among the texts that hold one term, the share with the other must differ between the labels
+    by half or more, and by six standard errors, as there are millions of pairs.
+    """
+    column = np.full(int(at.max()) + 1, -1)
+    column[frequent] = np.arange(len(frequent))
+    row, at = row[column[at] >= 0], column[at][column[at] >= 0]
+    together = np.zeros((2, len(frequent), len(frequent)), np.float32)
+    for first in range(0, len(label), 2_048):
+        inside = (row >= first) & (row < first + 2_048)
+        held = np.zeros((min(2_048, len(label) - first), len(frequent)), np.float32)
+        held[row[inside] - first, at[inside]] = 1
+        for value in (0, 1):
+            some = held[label[first:first + len(held)] == value]
+            together[value] += some.T @ some
+    alone = np.maximum(np.diagonal(together, axis1=1, axis2=2), 1)[:, :, None]
+    rate = together.sum(0) / alone.sum(0)
+    error = np.sqrt(rate * (1 - rate) * (1 / alone).sum(0)) + 1e-6
+    apart = np.abs(together[1] / alone[1] - together[0] / alone[0])
+    clear = (apart >= 0.5) & (apart >= 6 * error) & (together.max(0) >= 10) & (alone.min(0) >= 10)
+    return frequent[clear.any(0) | clear.any(1)]
+
+
 def fit(row: np.ndarray, term: np.ndarray, label: np.ndarray, steps: int = 300) -> Model:
     """Fit a model on distinct ``(row, term)`` pairs of the labelled texts ``0 .. len(label) - 1``.
 
     Terms are kept where their share differs clearly between the labels (at least four
-    standard errors). Without both labels, the score is the smoothed share of label 1.
+    standard errors), or where it does so among the texts with another term. Without both
+    labels, the score is the smoothed share of label 1.
     """
     n, positive = len(label), float(label.sum())
     share = (positive + 0.5) / (n + 1)
@@ -84,6 +111,8 @@ def fit(row: np.ndarray, term: np.ndarray, label: np.ndarray, steps: int = 300)
     clear = np.abs(in_toxic / positive - (in_all - in_toxic) / (n - positive)) / error
     chosen = np.sort(np.argsort(-clear, kind="stable")[:TERMS])
     chosen = chosen[(clear[chosen] >= 4) & (in_all[chosen] >= 5)]
+    frequent = np.argsort(-in_all, kind="stable")[:PAIRED]
+    chosen = np.union1d(chosen, paired_terms(row, at, label, frequent))
     if not len(chosen):
         return model
     place = np.full(len(known), -1)
