@@ -77,48 +77,43 @@ def _lists(values: np.ndarray) -> pa.ListArray:
 
 
 def _hub_pairs(postings: DataFrame, weight: str, component: str = "id") -> DataFrame:
-    """``id, hub`` for each text under a ``key`` of several components; the hub has the largest ``weight``."""
+    """``id, hub, via`` for each text under a ``key`` of several components; the hub has the largest ``weight``.
+
+    ``via`` is a text from which both are known to differ, where the postings name one.
+    """
     hubs = (postings.groupBy("key").agg(F.max(F.struct(weight, -F.col("id"))).alias("top"),
                                         F.min(component).alias("low"), F.max(component).alias("high"))
             .where("low != high").select("key", (-F.col("top")["col2"]).alias("hub")))
-    return postings.select("key", "id").join(hubs, "key").where("id != hub").select("id", "hub").distinct()
+    return (postings.select("key", "id", "via").join(hubs, "key").where("id != hub")
+            .groupBy("id", "hub").agg(F.min("via").alias("via")))
 
 
-def _alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs ``id, hub`` whose signatures agree in enough coordinates."""
-    own = classes.select("id", "signature")
-    hubs = classes.select(F.col("id").alias("hub"), F.col("signature").alias("hub_signature"))
+def _alike(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The pairs whose signatures agree in enough coordinates."""
+    hubs = signatures.select(F.col("id").alias("hub"), F.col("signature").alias("hub_signature"))
     equal = F.aggregate(F.zip_with("signature", "hub_signature", lambda a, b: (a == b).cast("int")),
                         F.lit(0), lambda s, x: s + x)
-    return pairs.join(own, "id").join(hubs, "hub").where(equal >= MATCHES).select("id", "hub")
+    return pairs.join(signatures, "id").join(hubs, "hub").where(equal >= MATCHES).select("id", "hub", "via")
 
 
-def _compare(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """``id, hub, linked, n_apart, apart`` for each pair, on full sets.
-
-    ``n_apart`` counts the shingles that only one of both has; ``apart`` lists the first of them in
-    hash order. A text similar to ``id`` differs from it in at most ``(100 - percent) / percent`` of
-    its shingles, so that if both differ from the hub in a common shingle, then in one of that many
-    first ones and the next.
-    """
+def _text_differences(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id, hub, size, hub_size, apart`` for each pair: both set sizes, and the shingles that only one has, sorted."""
     def compare(batches):
         for batch in batches:
             hubs = {}
             for part in words.split(batch.column("hub_text")):
-                hubs.update({part.first_row + i: part.hashes[a:b]
+                hubs.update({part.first_row + i: words.shingle_set(part.hashes[a:b]).view(np.int64)
                              for i, (a, b) in enumerate(zip(part.bounds, part.bounds[1:], strict=False))})
-            linked, sizes, apart = [], [], []
+            sizes, hub_sizes, apart = [], [], []
             for part in words.split(batch.column("text")):
                 for i, (a, b) in enumerate(zip(part.bounds, part.bounds[1:], strict=False)):
-                    own, hub = words.shingle_set(part.hashes[a:b]), words.shingle_set(hubs[part.first_row + i])
-                    one = np.setxor1d(own, hub, assume_unique=True)
-                    both = (len(own) + len(hub) - len(one)) // 2
-                    linked.append(100 * both >= percent * (len(own) + len(hub) - both))
-                    sizes.append(len(one))
-                    apart.append(one[:(100 - percent) * len(own) // percent + 1].view(np.int64))
+                    own, hub = words.shingle_set(part.hashes[a:b]).view(np.int64), hubs[part.first_row + i]
+                    sizes.append(len(own))
+                    hub_sizes.append(len(hub))
+                    apart.append(np.setxor1d(own, hub, assume_unique=True))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("hub"), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int64()),
-                 pa.array(apart, pa.list_(pa.int64()))], ["id", "hub", "linked", "n_apart", "apart"])
+                [batch.column("id"), batch.column("hub"), pa.array(sizes, pa.int64()), pa.array(hub_sizes, pa.int64()),
+                 pa.array(apart, pa.list_(pa.int64()))], ["id", "hub", "size", "hub_size", "apart"])
 
     involved = pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct()
     texts = (docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string"))
@@ -126,7 +121,41 @@ def _compare(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return (pairs.join(texts, "id")
             .join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub")
             .select("id", "hub", "text", "hub_text")
-            .mapInArrow(compare, "id long, hub long, linked boolean, n_apart long, apart array<long>"))
+            .mapInArrow(compare, "id long, hub long, size long, hub_size long, apart array<long>"))
+
+
+def _differences(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """As ``_text_differences``, without the texts: from how both of a pair differ from their text ``via``.
+
+    A shingle sets two texts apart if it sets exactly one of them apart from a third.
+    """
+    own = known.select("id", F.col("hub").alias("via"), "size", F.col("apart").alias("own"))
+    other = known.select(F.col("id").alias("hub"), F.col("hub").alias("via"), F.col("size").alias("hub_size"),
+                         F.col("apart").alias("other"))
+    return pairs.join(own, ["id", "via"]).join(other, ["hub", "via"]).select(
+        "id", "hub", "size", "hub_size",
+        F.array_sort(F.concat(F.array_except("own", "other"), F.array_except("other", "own"))).alias("apart"))
+
+
+def _similar(size, hub_size, apart, percent: int):
+    """Whether two sets that ``apart`` shingles tell apart have at least ``percent`` of their union in common."""
+    return 100 * (size + hub_size - apart) >= percent * (size + hub_size + apart)
+
+
+def _linked(differences: DataFrame, percent: int) -> DataFrame:
+    """The similar pairs, as ``a, b``."""
+    return differences.where(_similar(F.col("size"), F.col("hub_size"), F.size("apart"), percent)).select(
+        F.col("id").alias("a"), F.col("hub").alias("b"))
+
+
+def _possible(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The pairs that can be similar: two texts differ at least by as much as their numbers of shingles do, and
+    their numbers of differences from ``via``."""
+    numbers = known.select("id", F.col("hub").alias("via"), F.struct("size", F.size("apart").alias("apart")).alias("own"))
+    hubs = numbers.select(F.col("id").alias("hub"), "via", F.col("own").alias("other"))
+    least = F.greatest(*[F.abs(F.col(f"own.{n}") - F.col(f"other.{n}")) for n in ("size", "apart")])
+    return (pairs.join(numbers, ["id", "via"]).join(hubs, ["hub", "via"])
+            .where(_similar(F.col("own.size"), F.col("other.size"), least, percent)).select("id", "hub", "via"))
 
 
 def _with_component(table: DataFrame, groups: DataFrame, node: str) -> DataFrame:
@@ -148,34 +177,40 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     classes = stored(signed.where("set_key is not null").groupBy("set_key")
                      .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"),
                           F.first("postings").alias("postings")))
+    sets = stored(signed.select("doc_id", "n_shingles", "set_key"))
+    dropped(signed)
     postings = classes.select(F.explode("postings").alias("key"), "id")
     shared = stored(postings.join(postings.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key"))
     weights = shared.groupBy("id").agg(F.sum("n").alias("weight"))
-    pairs = stored(_alike(_hub_pairs(shared.join(weights, "id"), "weight"), classes))
+    signatures = stored(classes.select("id", "signature").join(weights, "id", "left_semi"))
+    dropped(classes)
+    pairs = stored(_alike(_hub_pairs(shared.join(weights, "id").withColumn("via", F.lit(None).cast("bigint")), "weight"),
+                          signatures))
     dropped(shared)
-    seen = pairs
-    links = groups = None
+    known = stored(_text_differences(pairs, docs))
+    seen, links = pairs, stored(_linked(known, percent))
+    # A text similar to another differs from it in at most this many shingles. If both differ from
+    # their hub in a common one, then in one of that many first ones and the next.
+    first = F.floor((100 - percent) * F.col("size") / percent).cast("int") + 1
     while True:
-        between = pairs
-        if groups is not None:
-            between = _with_component(_with_component(pairs, groups, "id"), groups, "hub").where("of_id != of_hub")
-        found = stored(_compare(between.select("id", "hub"), docs, percent).where("linked")
-                       .select(F.col("id").alias("a"), F.col("hub").alias("b")))
-        if groups is not None and found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
         groups = stored(connected_components(links))
         # Texts of several components around one hub may still be similar to each other.
-        around = _with_component(pairs, groups, "id")
+        around = _with_component(known.select("id", "hub"), groups, "id")
         mixed = around.groupBy("hub").agg(F.min("of_id").alias("low"), F.max("of_id").alias("high")).where("low != high")
-        apart = stored(_compare(pairs.join(mixed, "hub", "left_semi"), docs, percent))
-        rest = (_with_component(apart, groups, "id")
-                .select("id", "hub", "of_id", (-F.col("n_apart")).alias("weight"), F.explode("apart").alias("shingle"))
-                .select("id", "of_id", "weight", F.xxhash64("hub", "shingle").alias("key")))
-        pairs = stored(_alike(_hub_pairs(rest, "weight", "of_id"), classes).join(seen, ["id", "hub"], "left_anti"))
-        dropped(apart)
-        seen = seen.unionByName(pairs)
-    member = (signed.join(classes.select("set_key", "id"), "set_key", "left")
+        rest = (_with_component(known.join(mixed, "hub", "left_semi"), groups, "id")
+                .select("id", F.col("hub").alias("via"), "of_id", (-F.size("apart")).alias("weight"),
+                        F.explode(F.slice("apart", F.lit(1), first)).alias("shingle"))
+                .select("id", "via", "of_id", "weight", F.xxhash64("via", "shingle").alias("key")))
+        pairs = stored(_alike(_hub_pairs(rest, "weight", "of_id").join(seen, ["id", "hub"], "left_anti"), signatures))
+        between = _with_component(_with_component(pairs, groups, "id"), groups, "hub").where("of_id != of_hub")
+        found = stored(_linked(_differences(_possible(between, known, percent), known), percent))
+        if found.isEmpty():
+            break
+        seen, links = seen.unionByName(pairs), links.unionByName(found)
+        before, known = known, stored(_differences(pairs, known))
+        dropped(before)
+    dropped(known)
+    member = (sets.join(sets.groupBy("set_key").agg(F.min("doc_id").alias("id")), "set_key", "left")
               .join(groups.withColumnRenamed("node", "id"), "id", "left"))
     return member.select("doc_id", "n_shingles",
                          F.coalesce("component", "id", "doc_id").alias("component_id")
