@@ -72,9 +72,10 @@ def paired_terms(row: np.ndarray, at: np.ndarray, label: np.ndarray, frequent: n
     Among the texts that hold one term, the share with the other must differ between the labels
     by half or more, and by six standard errors, as there are millions of pairs.
     """
-    column = np.full(int(at.max()) + 1, -1)
+    column = np.full(int(at.max()) + 1, -1, np.int32)
     column[frequent] = np.arange(len(frequent))
-    row, at = row[column[at] >= 0], column[at][column[at] >= 0]
+    kept = np.flatnonzero(column[at] >= 0)
+    row, at = row[kept], column[at[kept]]
     together = np.zeros((2, len(frequent), len(frequent)), np.float32)
     for first in range(0, len(label), 2_048):
         inside = (row >= first) & (row < first + 2_048)
@@ -103,7 +104,9 @@ def fit(row: np.ndarray, term: np.ndarray, label: np.ndarray, steps: int = 300)
     model = Model(float(np.log(share / (1 - share))), np.zeros(0, np.uint32), np.zeros(0), np.zeros((0, FACTORS)))
     if not 0 < positive < n:
         return model
-    known, at = np.unique(term, return_inverse=True)
+    known = np.unique(term)
+    # In parts and 32 bits: these are the largest arrays that the driver holds.
+    at = np.concatenate([np.searchsorted(known, part).astype(np.int32) for part in np.array_split(term, 64)])
     in_all = np.bincount(at, minlength=len(known))
     in_toxic = np.bincount(at, label[row], len(known))
     rate = in_all / n
@@ -117,7 +120,8 @@ def fit(row: np.ndarray, term: np.ndarray, label: np.ndarray, steps: int = 300)
         return model
     place = np.full(len(known), -1)
     place[chosen] = np.arange(len(chosen))
-    row, at = row[place[at] >= 0], place[at][place[at] >= 0]
+    kept = np.flatnonzero(place[at] >= 0)
+    row, at = row[kept].astype(np.int64), place[at[kept]]
     model = Model(model.bias, known[chosen], np.zeros(len(chosen)),
                   np.random.default_rng(7).normal(0, 0.01, (len(chosen), FACTORS)))
     first = [0.0, np.zeros(len(chosen)), np.zeros((len(chosen), FACTORS))]
@@ -153,17 +157,17 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
                 cuts = np.searchsorted(pairs >> np.uint64(32), np.arange(len(part) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("label")[part.first_row:part.first_row + len(part)],
-                    pa.ListArray.from_arrays(cuts, (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64))],
+                    pa.ListArray.from_arrays(cuts, pairs.astype(np.uint32).view(np.int32))],
                     ["label", "terms"])
 
     chosen = (labels.select(F.col("doc_id").cast("bigint"), F.col("label").cast("int")).dropna()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample))
     rows = (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
             .join(F.broadcast(chosen), "doc_id").select("label", "text")
-            .mapInArrow(terms, "label int, terms array<long>")).toArrow()
+            .mapInArrow(terms, "label int, terms array<int>")).toArrow()
     lists = rows["terms"].combine_chunks()
-    return fit(np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy(zero_copy_only=False)),
-               lists.flatten().to_numpy().astype(np.uint32), rows["label"].to_numpy().astype(float))
+    return fit(np.repeat(np.arange(len(rows), dtype=np.int32), lists.value_lengths().to_numpy(zero_copy_only=False)),
+               lists.flatten().to_numpy().view(np.uint32), rows["label"].to_numpy().astype(float))
 
 
 def score(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
