@@ -40,6 +40,15 @@ def known_group_exercises(exercises: DataFrame, muscle_groups: DataFrame) -> Dat
                   "muscle_group_id"))
 
 
+def with_sets(sets: DataFrame, workout_exercises: DataFrame) -> DataFrame:
+    """``sets`` joined with their ``workout_exercises``, on ``workout_exercise_id``.
+
+    The exercises are hashed and the sets pass by them unsorted, so the task that gets the
+    bulk-import exercise needs no memory for its sets.
+    """
+    return sets.join(workout_exercises.hint("shuffle_hash"), "workout_exercise_id")
+
+
 def set_facts(workout_exercise_sets: DataFrame, workout_exercises: DataFrame, workouts: DataFrame,
               exercises: DataFrame, muscle_groups: DataFrame) -> DataFrame:
     """Every logged set with its workout, owner, workout day, exercise and muscle group.
@@ -51,9 +60,7 @@ def set_facts(workout_exercise_sets: DataFrame, workout_exercises: DataFrame, wo
     we = workout_exercises.select(F.col("id").alias("workout_exercise_id"), "workout_id", "exercise_id")
     w = workouts.select(F.col("id").alias("workout_id"), "user_id", F.to_date("date").alias("workout_date"))
     groups = known_group_exercises(exercises, muscle_groups).select("exercise_id", "muscle_group_id")
-    return (workout_exercise_sets
-            .join(we, "workout_exercise_id")
-            .join(w, "workout_id")
+    return (with_sets(workout_exercise_sets, we.join(w.hint("shuffle_hash"), "workout_id"))
             .join(groups, "exercise_id", "left")
             .select("workout_id", "user_id", "workout_date", "workout_exercise_id", "exercise_id",
                     "muscle_group_id", "set_number", "weight", "reps",
@@ -70,9 +77,7 @@ def set_history(workout_exercise_sets: DataFrame, workout_exercises: DataFrame,
     we = workout_exercises.select(F.col("id").alias("workout_exercise_id"), "workout_id", "exercise_id")
     w = workouts.select(F.col("id").alias("workout_id"), "user_id")
     ex = exercises.select(F.col("id").alias("exercise_id"), "muscle_group_id")
-    return (workout_exercise_sets
-            .join(we, "workout_exercise_id")
-            .join(w, "workout_id")
+    return (with_sets(workout_exercise_sets, we.join(w.hint("shuffle_hash"), "workout_id"))
             .join(ex, "exercise_id", "left")
             .select("user_id", "exercise_id", "weight", "reps", "muscle_group_id", "date"))
 
