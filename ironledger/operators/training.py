@@ -35,9 +35,11 @@ def workout_exercise_facts(workouts: DataFrame, workout_exercises: DataFrame, se
     """
     we = workout_exercises.select(F.col("id").alias("workout_exercise_id"), "workout_id", "exercise_id")
     joined = we.join(workouts, "workout_id")
-    # Only the wanted sets are summed: the join's runtime filter can then reach their scan.
-    totals = exercise_totals(sets.join(joined.select("workout_exercise_id"), "workout_exercise_id", "left_semi"))
-    return joined.join(totals, "workout_exercise_id", "left" if keep_without_sets else "inner")
+    # Only the wanted sets are summed: the join's runtime filter can then reach their scan. They are
+    # not sorted for it, so an exercise with very many sets needs no more memory than others.
+    wanted = joined.select("workout_exercise_id").hint("shuffle_hash")
+    totals = exercise_totals(sets.join(wanted, "workout_exercise_id", "left_semi"))
+    return joined.join(totals.hint("shuffle_hash"), "workout_exercise_id", "left" if keep_without_sets else "inner")
 
 
 def _daily_workouts(workouts: DataFrame, as_of, period: str):

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from ironledger.operators.dashboards import coach_dashboard
 from ironledger.operators.facts import set_facts, set_history
 from ironledger.schemas import TABLE_NAMES, schema_of
 from ironledger.sources.tables import Tables
@@ -41,3 +42,10 @@ def test_set_facts_and_history(tables):
     history = set_history(t.workout_exercise_sets, t.workout_exercises, t.workouts, t.exercises)
     assert not _sorts_sets(found) and not _sorts_sets(history)
     assert (found.count(), history.count()) == (51, 51)
+
+
+def test_coach_dashboard(tables):
+    t = tables
+    found = coach_dashboard(t.users, t.routines, t.workouts, t.workout_exercises, t.workout_exercise_sets, "2026-12-01")
+    assert not _sorts_sets(found)
+    assert [tuple(r) for r in found.collect()] == [(2, 2, 2, 1, 1015)]
