@@ -65,7 +65,7 @@ def _user_volume_series(users: DataFrame, bucketed: DataFrame, workout_exercises
     grid = explode_buckets(users.select(F.col("id").alias("user_id")),
                            list(range(len(buckets))), "bucket")
     labels = F.element_at(F.array(*[F.lit(b) for b in buckets]), F.col("bucket") + 1)
-    return (grid.join(sums, ["user_id", "bucket"], "left")
+    return (grid.join(sums.hint("shuffle_hash"), ["user_id", "bucket"], "left")
             .select("user_id", labels.alias(bucket_col),
                     F.coalesce(F.col("total_volume"), zero_volume()).cast(VOLUME).alias("total_volume")))
 

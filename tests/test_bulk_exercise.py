@@ -7,6 +7,7 @@ import pytest
 
 from ironledger.operators.dashboards import coach_dashboard
 from ironledger.operators.facts import set_facts, set_history
+from ironledger.operators.training import volume_daily
 from ironledger.schemas import TABLE_NAMES, schema_of
 from ironledger.sources.tables import Tables
 
@@ -44,6 +45,13 @@ def test_set_facts_and_history(tables):
     assert (found.count(), history.count()) == (51, 51)
 
 
+def test_volume_daily(tables):
+    t = tables
+    found = volume_daily(t.users, t.workouts, t.workout_exercises, t.workout_exercise_sets, "2026-12-01", "week")
+    assert not _sorts_sets(found)
+    assert [r["total_volume"] for r in found.where("total_volume > 0").collect()] == [1015]
+
+
 def test_coach_dashboard(tables):
     t = tables
     found = coach_dashboard(t.users, t.routines, t.workouts, t.workout_exercises, t.workout_exercise_sets, "2026-12-01")
