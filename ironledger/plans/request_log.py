@@ -43,10 +43,10 @@ JOBS = {
 
 def removed_training(purged: DataFrame, workouts_all: DataFrame, exercises_all: DataFrame, sets_all: DataFrame):
     """Workouts, their exercises and sets of the purged routines, with counts per purge request."""
-    w = workouts_all.select(F.col("id").alias("workout_id"), "routine_id").join(
-        purged.select("routine_id", "request_id"), "routine_id")
-    we = exercises_all.select(F.col("id").alias("workout_exercise_id"), "workout_id").join(
-        w.select("workout_id", "request_id"), "workout_id")
+    w = settled(workouts_all.select(F.col("id").alias("workout_id"), "routine_id").join(
+        purged.select("routine_id", "request_id"), "routine_id").select("workout_id", "request_id"))
+    we = settled(exercises_all.select(F.col("id").alias("workout_exercise_id"), "workout_id").join(
+        w, "workout_id").select("workout_exercise_id", "request_id"))
     set_counts = sets_all.groupBy("workout_exercise_id").agg(F.count(F.lit(1)).alias("_n"))
     counts = (w.groupBy("request_id").agg(F.count(F.lit(1)).alias("workouts_removed"))
               .join(we.groupBy("request_id").agg(F.count(F.lit(1)).alias("workout_exercises_removed")),

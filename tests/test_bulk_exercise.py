@@ -8,7 +8,9 @@ import pytest
 from ironledger.operators.dashboards import coach_dashboard
 from ironledger.operators.facts import set_facts, set_history
 from ironledger.operators.training import volume_daily
+from ironledger.plans.routine_jobs import apply_deletes
 from ironledger.schemas import TABLE_NAMES, schema_of
+from ironledger.sources.requests import requests
 from ironledger.sources.tables import Tables
 
 DAY = datetime(2026, 11, 30, 8)
@@ -57,3 +59,12 @@ def test_coach_dashboard(tables):
     found = coach_dashboard(t.users, t.routines, t.workouts, t.workout_exercises, t.workout_exercise_sets, "2026-12-01")
     assert not _sorts_sets(found)
     assert [tuple(r) for r in found.collect()] == [(2, 2, 2, 1, 1015)]
+
+
+def test_purge(tables):
+    applied = apply_deletes(requests(tables.api_requests), tables)
+    sets = applied.tables["workout_exercise_sets"]
+    assert "SortMergeJoin" not in sets._jdf.queryExecution().executedPlan().toString()
+    assert [r["workout_exercise_id"] for r in sets.collect()] == [1] * 50
+    assert [r["id"] for r in applied.tables["workouts"].collect()] == [1]
+    applied.release()
