@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ironledger.plans import ledger, profiles, roles, routines, weights, workouts
 from ironledger.plans.catalog import apply_catalog, last_known_id
 from ironledger.plans.coaching import apply_coaching
-from ironledger.plans.common import Applied, quarantine, settled
+from ironledger.plans.common import Applied, quarantine, settled, without
 from ironledger.sources.requests import ROUTES, STAFF_ROUTES, requests
 
 # Route kind of each request and the job that applies it.
@@ -102,10 +102,9 @@ def apply_member_requests(reqs: DataFrame, tables, session_tz: str, changes: Dat
         "users": profiles.patched_users(roles.final_roles(ingest.tables["users"], changes), edits),
         "routines": new_routines,
         "routine_exercises": new_routine_exercises,
-        "workouts": all_workouts.join(gone_w.withColumnRenamed("workout_id", "id"), "id", "left_anti"),
-        "workout_exercises": all_exercises.join(gone_we.withColumnRenamed("workout_exercise_id", "id"), "id",
-                                                "left_anti"),
-        "workout_exercise_sets": all_sets.join(gone_we, "workout_exercise_id", "left_anti"),
+        "workouts": without(all_workouts, gone_w, "id"),
+        "workout_exercises": without(all_exercises, gone_we, "id"),
+        "workout_exercise_sets": without(all_sets, gone_we, "workout_exercise_id"),
         "sets": ingest.appended["sets"],
         "paid_memberships": purchases.tables["paid_memberships"],
         "user_weight": weight.tables["user_weight"],

@@ -8,6 +8,7 @@ import pytest
 from ironledger.operators.dashboards import coach_dashboard
 from ironledger.operators.facts import set_facts, set_history
 from ironledger.operators.training import volume_daily
+from ironledger.plans.request_log import apply_request_log
 from ironledger.plans.routine_jobs import apply_deletes
 from ironledger.schemas import TABLE_NAMES, schema_of
 from ironledger.sources.requests import requests
@@ -61,8 +62,10 @@ def test_coach_dashboard(tables):
     assert [tuple(r) for r in found.collect()] == [(2, 2, 2, 1, 1015)]
 
 
-def test_purge(tables):
-    applied = apply_deletes(requests(tables.api_requests), tables)
+@pytest.mark.parametrize("apply", [lambda t: apply_deletes(requests(t.api_requests), t), lambda t: apply_request_log(t, "UTC")],
+                         ids=["deletes", "whole log"])
+def test_purge(tables, apply):
+    applied = apply(tables)
     sets = applied.tables["workout_exercise_sets"]
     assert "SortMergeJoin" not in sets._jdf.queryExecution().executedPlan().toString()
     assert [r["workout_exercise_id"] for r in sets.collect()] == [1] * 50
